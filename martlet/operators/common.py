@@ -43,3 +43,10 @@ def smallest_by_count(label: str | Column, count: str = "n") -> Column:
     """The label with most rows; ties go to the smallest label (by code point)."""
     lab = F.col(label) if isinstance(label, str) else label
     return F.min_by(lab, F.struct((-F.col(count)).alias("k"), lab.alias("l")))
+
+
+def utc_instant(col: str | Column) -> Column:
+    """A zone-less wall-clock time read as UTC, as a zoned TIMESTAMP, whatever the session zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, c))

@@ -184,3 +184,22 @@ def run_new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def run_customer_home_region(spark: SparkSession, root: str) -> DataFrame:
     return home_region(sales_geo(spark, root))
+
+
+def run_customer_home_region_history(spark: SparkSession, root: str,
+                                     cutover=dt.date(2026, 1, 1)) -> DataFrame:
+    """Build the history from the months before ``cutover``, then merge the later months into it.
+
+    The two steps write the history table twice, as a nightly job would:
+    the second merge closes or extends each customer's open version.
+    """
+    from martlet.session import work_dir
+
+    monthly = monthly_home_regions(sales_geo(spark, root))
+    folder = work_dir(spark, "home_region_history")
+    first = merge_home_region_history(None, monthly.filter(F.col("month") < F.lit(cutover)))
+    first.write.parquet(f"{folder}/v1")
+    history = spark.read.parquet(f"{folder}/v1")
+    merged = merge_home_region_history(history, monthly.filter(F.col("month") >= F.lit(cutover)))
+    merged.write.parquet(f"{folder}/v2")
+    return spark.read.parquet(f"{folder}/v2")
