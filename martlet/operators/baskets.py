@@ -98,3 +98,19 @@ def run_product_pair_affinity(spark: SparkSession, root: str, min_support: int =
 
 def run_product_cobuy_components(spark: SparkSession, root: str) -> DataFrame:
     return cobuy_components(sales_geo(spark, root))
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------------
+
+PRODUCT_PAIR_AFFINITY_SQL = """
+WITH i AS (SELECT DISTINCT customer, CAST(datetime AS DATE) AS day, product FROM sales_geo
+           WHERE customer IS NOT NULL AND datetime IS NOT NULL AND product IS NOT NULL),
+     n AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer, day FROM i)),
+     c AS (SELECT product, count(*) AS baskets FROM i GROUP BY product),
+     p AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS support
+           FROM i a JOIN i b ON a.customer = b.customer AND a.day = b.day AND a.product < b.product
+           GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT product_a, product_b, support, support / ca.baskets AS conf_ab, support / cb.baskets AS conf_ba,
+       CAST(support AS DOUBLE) * n.n / (CAST(ca.baskets AS DOUBLE) * cb.baskets) AS lift
+FROM p JOIN c ca ON ca.product = p.product_a JOIN c cb ON cb.product = p.product_b, n
+"""

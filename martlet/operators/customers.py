@@ -203,3 +203,89 @@ def run_customer_home_region_history(spark: SparkSession, root: str,
     merged = merge_home_region_history(history, monthly.filter(F.col("month") >= F.lit(cutover)))
     merged.write.parquet(f"{folder}/v2")
     return spark.read.parquet(f"{folder}/v2")
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------------
+
+_RANGE = "datetime >= TIMESTAMP '2024-07-01' AND datetime < TIMESTAMP '2026-07-01'"
+_REV = "item_cnt * item_price"
+
+CUSTOMER_RFM_SQL = f"""
+WITH c AS (
+  SELECT customer,
+         CAST(floor((epoch(TIMESTAMP '2026-07-01') - epoch(max(datetime))) / 86400) AS INTEGER) AS recency_days,
+         count(DISTINCT CAST(datetime AS DATE)) AS frequency,
+         coalesce(CAST(sum({_REV}) AS DOUBLE), 0) AS monetary
+  FROM sales_geo WHERE customer IS NOT NULL AND datetime IS NOT NULL
+    AND datetime < TIMESTAMP '2026-07-01'
+  GROUP BY customer)
+SELECT customer, recency_days, frequency, monetary,
+       CAST(6 - ntile(5) OVER (ORDER BY recency_days, customer) AS INTEGER) AS r_score,
+       CAST(6 - ntile(5) OVER (ORDER BY frequency DESC, customer) AS INTEGER) AS f_score,
+       CAST(6 - ntile(5) OVER (ORDER BY monetary DESC, customer) AS INTEGER) AS m_score
+FROM c
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT customer, CAST(date_trunc('month', datetime) AS DATE) AS m
+           FROM sales_geo WHERE customer IS NOT NULL AND {_RANGE}),
+     f AS (SELECT customer, min(m) AS c FROM a GROUP BY customer),
+     s AS (SELECT c, count(*) AS n FROM f GROUP BY c)
+SELECT f.c AS cohort_month, CAST(date_diff('month', f.c, a.m) AS INTEGER) AS month_offset,
+       s.n AS cohort_size, count(*) AS active_customers, count(*) / s.n AS retention
+FROM a JOIN f USING (customer) JOIN s ON s.c = f.c
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_LIFETIME_SQL = f"""
+SELECT customer, min(datetime) AS first_purchase, max(datetime) AS last_purchase, count(*) AS n_rows,
+       count(DISTINCT CAST(datetime AS DATE)) AS active_days, coalesce(sum(item_cnt), 0) AS units,
+       CAST(coalesce(sum({_REV}), 0) AS DECIMAL(38,2)) AS revenue, count(DISTINCT region) AS n_regions
+FROM sales_geo WHERE customer IS NOT NULL GROUP BY customer
+"""
+
+REPEAT_PURCHASE_SQL = f"""
+WITH p AS (SELECT region, customer, count(DISTINCT CAST(datetime AS DATE)) AS d FROM sales_geo
+           WHERE customer IS NOT NULL AND {_RANGE} GROUP BY region, customer)
+SELECT region, count(*) AS customers, count(*) FILTER (WHERE d >= 2) AS repeat_customers,
+       count(*) FILTER (WHERE d >= 2) / count(*) AS rate
+FROM p GROUP BY region
+"""
+
+NEW_RETURNING_SQL = f"""
+WITH p AS (SELECT customer, CAST(date_trunc('month', datetime) AS DATE) AS month, sum({_REV}) AS rev
+           FROM sales_geo WHERE customer IS NOT NULL AND {_RANGE} GROUP BY 1, 2),
+     q AS (SELECT *, month = min(month) OVER (PARTITION BY customer) AS is_new FROM p)
+SELECT month, count(*) FILTER (WHERE is_new) AS new_customers,
+       count(*) FILTER (WHERE NOT is_new) AS returning_customers,
+       CAST(coalesce(sum(rev) FILTER (WHERE is_new), 0) AS DECIMAL(38,2)) AS new_revenue,
+       CAST(coalesce(sum(rev) FILTER (WHERE NOT is_new), 0) AS DECIMAL(38,2)) AS returning_revenue
+FROM q GROUP BY month
+"""
+
+CUSTOMER_HOME_REGION_SQL = """
+WITH p AS (SELECT customer, region, count(*) AS n FROM sales_geo
+           WHERE customer IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY customer ORDER BY n DESC, region) AS rk,
+                  sum(n) OVER (PARTITION BY customer) AS tot, count(*) OVER (PARTITION BY customer) AS k
+           FROM p)
+SELECT customer, region AS home_region, n / tot AS home_share, k AS n_regions FROM r WHERE rk = 1
+"""
+
+HOME_REGION_VERSIONS_SQL = """
+WITH p AS (SELECT customer, CAST(date_trunc('month', datetime) AS DATE) AS month, region, count(*) AS n
+           FROM sales_geo WHERE customer IS NOT NULL AND region IS NOT NULL AND datetime IS NOT NULL
+           GROUP BY 1, 2, 3),
+     h AS (SELECT customer, month, region AS home FROM (
+             SELECT *, row_number() OVER (PARTITION BY customer, month ORDER BY n DESC, region) AS rk
+             FROM p) WHERE rk = 1),
+     m AS (SELECT *, CASE WHEN lag(home) OVER (PARTITION BY customer ORDER BY month) = home
+                          THEN 0 ELSE 1 END AS nv FROM h),
+     v AS (SELECT *, sum(nv) OVER (PARTITION BY customer ORDER BY month ROWS UNBOUNDED PRECEDING) AS vid
+           FROM m),
+     g AS (SELECT customer, vid, min(home) AS home_region, min(month) AS valid_from, count(*) AS months
+           FROM v GROUP BY customer, vid)
+SELECT customer, home_region, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer ORDER BY valid_from) AS valid_to, months
+FROM g
+"""

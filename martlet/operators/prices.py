@@ -89,7 +89,12 @@ def _daily_prices(df: DataFrame, bucket) -> DataFrame:
 
 
 def elasticity(df: DataFrame, min_days: int = 10) -> DataFrame:
-    """Log-log least-squares price elasticity of demand per product over its sale days."""
+    """Log-log least-squares price elasticity of demand per product over its sale days.
+
+    A day's price is revenue / units in floating point, so equal prices can
+    differ in the last bits; prices count as varying only when they differ
+    after rounding to 8 decimals.
+    """
     days = _daily_prices(df, F.to_date("datetime"))
     x, y = F.ln("price"), F.ln(F.col("units").cast("double"))
     fit = (days.groupBy("product").agg(
@@ -97,7 +102,7 @@ def elasticity(df: DataFrame, min_days: int = 10) -> DataFrame:
         F.regr_slope(y, x).alias("elasticity"),
         F.regr_intercept(y, x).alias("intercept"),
         F.regr_r2(y, x).alias("_r2"),
-        F.count_distinct("price").alias("_prices"),
+        F.count_distinct(F.round("price", 8)).alias("_prices"),
         F.count_distinct("units").alias("_units")))
     return (fit.filter((F.col("n_days") >= min_days) & (F.col("_prices") >= 2)
                        & F.col("elasticity").isNotNull())
@@ -146,3 +151,68 @@ def run_price_elasticity_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def run_price_index_monthly(spark: SparkSession, root: str, base_month=dt.date(2024, 7, 1)) -> DataFrame:
     return price_index(sales_geo(spark, root), base_month).select("month", "n_products", "index")
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------------
+
+PRICE_BINS_SQL = """
+SELECT CAST(floor(item_price / 10.00) * 10.00 AS DECIMAL(12,2)) AS bin_start, count(*) AS n_rows,
+       coalesce(sum(item_cnt), 0) AS units
+FROM sales_geo WHERE item_price IS NOT NULL GROUP BY 1
+"""
+
+CATEGORY_PRICE_BOX_SQL = """
+WITH s AS (SELECT category_1, count(*) AS n, min(CAST(item_price AS DOUBLE)) AS min,
+                  quantile_cont(CAST(item_price AS DOUBLE), 0.25) AS q1,
+                  quantile_cont(CAST(item_price AS DOUBLE), 0.5) AS median,
+                  quantile_cont(CAST(item_price AS DOUBLE), 0.75) AS q3,
+                  max(CAST(item_price AS DOUBLE)) AS max, avg(CAST(item_price AS DOUBLE)) AS mean
+           FROM sales_geo WHERE item_price IS NOT NULL GROUP BY category_1)
+SELECT s.category_1, n, min, q1, median, q3, max, mean,
+       (SELECT count(*) FROM sales_geo g WHERE g.item_price IS NOT NULL
+          AND g.category_1 IS NOT DISTINCT FROM s.category_1
+          AND (CAST(g.item_price AS DOUBLE) < s.q1 - 1.5 * (s.q3 - s.q1)
+               OR CAST(g.item_price AS DOUBLE) > s.q3 + 1.5 * (s.q3 - s.q1))) AS outliers
+FROM s
+"""
+
+PRODUCT_PRICE_OUTLIERS_SQL = """
+WITH s AS (SELECT product, quantile_cont(CAST(item_price AS DOUBLE), 0.25) AS q1,
+                  quantile_cont(CAST(item_price AS DOUBLE), 0.75) AS q3
+           FROM sales_geo WHERE product IS NOT NULL AND item_price IS NOT NULL
+           GROUP BY product HAVING count(*) >= 4)
+SELECT g.*, s.q1, s.q3 FROM sales_geo g JOIN s USING (product)
+WHERE g.item_price IS NOT NULL AND (CAST(g.item_price AS DOUBLE) < s.q1 - 1.5 * (s.q3 - s.q1)
+                                   OR CAST(g.item_price AS DOUBLE) > s.q3 + 1.5 * (s.q3 - s.q1))
+"""
+
+PRODUCT_MONTH_PRICE_SQL = """
+SELECT product, CAST(date_trunc('month', datetime) AS DATE) AS month, sum(item_cnt) AS units,
+       CAST(sum(item_cnt * item_price) AS DOUBLE) / sum(item_cnt) AS avg_price,
+       min(item_price) AS min_price, max(item_price) AS max_price
+FROM sales_geo
+WHERE product IS NOT NULL AND datetime IS NOT NULL AND item_price IS NOT NULL AND item_cnt > 0
+GROUP BY 1, 2
+"""
+
+PRODUCT_ELASTICITY_SQL = """
+WITH d AS (SELECT product, CAST(datetime AS DATE) AS day, sum(item_cnt) AS units,
+                  CAST(sum(item_cnt * item_price) AS DOUBLE) / sum(item_cnt) AS price
+           FROM sales_geo WHERE product IS NOT NULL AND datetime IS NOT NULL
+             AND item_cnt > 0 AND item_price > 0 GROUP BY 1, 2)
+SELECT product, count(*) AS n_days, regr_slope(ln(units), ln(price)) AS elasticity,
+       regr_intercept(ln(units), ln(price)) AS intercept,
+       CASE WHEN count(DISTINCT units) >= 2 THEN regr_r2(ln(units), ln(price)) END AS r2
+FROM d GROUP BY product HAVING count(*) >= 10 AND count(DISTINCT round(price, 8)) >= 2
+"""
+
+FIXED_BASKET_INDEX_SQL = """
+WITH m AS (SELECT product, CAST(date_trunc('month', datetime) AS DATE) AS month,
+                  CAST(sum(item_cnt) AS DOUBLE) AS q,
+                  CAST(sum(item_cnt * item_price) AS DOUBLE) / sum(item_cnt) AS p
+           FROM sales_geo WHERE product IS NOT NULL AND datetime IS NOT NULL AND item_price IS NOT NULL
+             AND item_cnt > 0 GROUP BY 1, 2),
+     b AS (SELECT product, p AS p0, q AS q0 FROM m WHERE month = DATE '2024-07-01')
+SELECT month, count(*) AS n_products, 100 * sum(p * q0) / sum(p0 * q0) AS index
+FROM m JOIN b USING (product) GROUP BY month
+"""

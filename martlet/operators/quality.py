@@ -61,8 +61,9 @@ def split_by_domain_rules(df: DataFrame, path: str) -> tuple[DataFrame, DataFram
     marked = with_reasons(df).withColumn("quarantined", F.size("reasons") > 0)
     marked.write.mode("overwrite").partitionBy("quarantined").parquet(path)
     stored = spark.read.parquet(path)
-    bad = stored.filter(F.col("quarantined")).drop("quarantined")
-    good = stored.filter(~F.col("quarantined")).drop("quarantined", "reasons")
+    flag = F.col("quarantined").cast("boolean")
+    bad = stored.filter(flag).drop("quarantined")
+    good = stored.filter(~flag).drop("quarantined", "reasons")
     return bad, good
 
 
@@ -167,3 +168,72 @@ def run_validate_sales_domains(spark: SparkSession, root: str) -> DataFrame:
     bad, _good = split_by_domain_rules(sales_geo(spark, root, RAW_COLUMNS),
                                        work_dir(spark, "validate_sales_domains"))
     return bad.select(*RAW_COLUMNS, "reasons")
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------------
+
+_ALL = ", ".join(RAW_COLUMNS)
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT {_ALL}, count(*) AS copies FROM sales_geo GROUP BY ALL HAVING count(*) > 1
+"""
+
+_BLANK = " OR ".join(f"{c} IS NULL OR trim({c}) = ''" for c in TEXT_COLUMNS)
+
+DOMAIN_RULE_VIOLATIONS_SQL = f"""
+SELECT * FROM (
+  SELECT {_ALL}, list_filter([
+      CASE WHEN datetime > (loaded_at AT TIME ZONE 'UTC') THEN 'datetime_after_load' END,
+      CASE WHEN datetime < TIMESTAMP '2000-01-01' THEN 'datetime_before_2000' END,
+      CASE WHEN {_BLANK} THEN 'missing_dimension' END,
+      CASE WHEN item_price < 0 THEN 'negative_price' END,
+      CASE WHEN datetime IS NULL THEN 'null_datetime' END,
+      CASE WHEN item_cnt IS NULL THEN 'null_item_cnt' END,
+      CASE WHEN item_price IS NULL THEN 'null_price' END,
+      CASE WHEN item_cnt = 0 THEN 'zero_item_cnt' END], lambda x: x IS NOT NULL) AS reasons
+  FROM sales_geo)
+WHERE len(reasons) > 0
+"""
+
+
+def _profile_part(column: str) -> str:
+    if column == "datetime":
+        lo, hi = f"strftime(min({column}), '%Y-%m-%d %H:%M:%S.%f')", f"strftime(max({column}), '%Y-%m-%d %H:%M:%S.%f')"
+    elif column == "loaded_at":
+        lo = f"strftime(min({column}) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
+        hi = f"strftime(max({column}) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
+    else:
+        lo, hi = f"CAST(min({column}) AS VARCHAR)", f"CAST(max({column}) AS VARCHAR)"
+    if column in TEXT_COLUMNS:
+        blank = f"count(*) FILTER (WHERE trim({column}) = '')"
+        untrimmed = f"count(*) FILTER (WHERE {column} <> trim({column}))"
+    else:
+        blank = untrimmed = "0"
+    return (f"SELECT '{column}' AS column_name, count(*) AS total_rows, count(*) - count({column}) AS null_count, "
+            f"count(DISTINCT {column}) AS distinct_count, {lo} AS min_value, {hi} AS max_value, "
+            f"{blank} AS blank_count, {untrimmed} AS untrimmed_count FROM sales_geo")
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_part(c) for c in RAW_COLUMNS)
+
+CITY_REGION_CONFLICT_SQL = """
+WITH p AS (SELECT city, region, count(*) AS n FROM sales_geo
+           WHERE city IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY n DESC, region) AS rk,
+                  sum(n) OVER (PARTITION BY city) AS tot, count(*) OVER (PARTITION BY city) AS k FROM p)
+SELECT city, k AS n_regions, region AS main_region, n / tot AS main_share,
+       CAST(tot - n AS BIGINT) AS other_rows
+FROM r WHERE rk = 1 AND k >= 2
+"""
+
+PRODUCT_CATEGORY_CONFLICT_SQL = """
+WITH u AS (SELECT product, category_1, category_2 FROM sales_geo WHERE product IS NOT NULL
+           UNION ALL SELECT product, category_1, category_2 FROM sales_flat WHERE product IS NOT NULL),
+     p AS (SELECT product, category_1, category_2, count(*) AS n FROM u GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY product
+                  ORDER BY n DESC, category_1 NULLS LAST, category_2 NULLS LAST) AS rk,
+                  sum(n) OVER (PARTITION BY product) AS tot, count(*) OVER (PARTITION BY product) AS k FROM p)
+SELECT product, k AS n_pairs, category_1 AS main_category_1, category_2 AS main_category_2,
+       n / tot AS main_share
+FROM r WHERE rk = 1 AND k >= 2
+"""

@@ -259,3 +259,130 @@ def run_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_distinct_customers_by_period(spark: SparkSession, root: str) -> DataFrame:
     return distinct_customers(sales_geo(spark, root)).select("month", "region", "customers", "n_rows")
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------------
+
+_RANGE = "datetime >= TIMESTAMP '2024-07-01' AND datetime < TIMESTAMP '2026-07-01'"
+_REV = "item_cnt * item_price"
+_DAYS = "SELECT CAST(d AS DATE) AS day FROM generate_series(TIMESTAMP '2024-07-01', TIMESTAMP '2026-06-30', INTERVAL 1 DAY) t(d)"
+_MONTHS = "SELECT CAST(d AS DATE) AS month FROM generate_series(TIMESTAMP '2024-07-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) t(d)"
+
+DAILY_SERIES_SQL = f"""
+WITH a AS (SELECT CAST(datetime AS DATE) AS period, count(*) AS n_rows, sum(item_cnt) AS units,
+                  sum({_REV}) AS revenue, count(DISTINCT customer) AS customers
+           FROM sales_geo WHERE {_RANGE} GROUP BY 1),
+     c AS (SELECT day AS period FROM ({_DAYS}))
+SELECT c.period, coalesce(n_rows, 0) AS n_rows, coalesce(units, 0) AS units,
+       CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue, coalesce(customers, 0) AS customers
+FROM c LEFT JOIN a USING (period)
+"""
+
+REGION_MONTH_GROWTH_SQL = f"""
+WITH a AS (SELECT region, CAST(date_trunc('month', datetime) AS DATE) AS month, sum({_REV}) AS rev
+           FROM sales_geo WHERE {_RANGE} GROUP BY 1, 2),
+     g AS (SELECT DISTINCT region FROM a),
+     d AS (SELECT g.region, m.month, coalesce(CAST(a.rev AS DOUBLE), 0) AS revenue
+           FROM g CROSS JOIN ({_MONTHS}) m
+           LEFT JOIN a ON a.region IS NOT DISTINCT FROM g.region AND a.month = m.month),
+     l AS (SELECT *, lag(revenue, 1) OVER (PARTITION BY region ORDER BY month) AS prev_month,
+                  lag(revenue, 12) OVER (PARTITION BY region ORDER BY month) AS prev_year FROM d)
+SELECT region, month, revenue, prev_month, prev_year,
+       CASE WHEN prev_month <> 0 THEN (revenue - prev_month) / prev_month * 100 END AS mom_pct,
+       CASE WHEN prev_year <> 0 THEN (revenue - prev_year) / prev_year * 100 END AS yoy_pct
+FROM l
+"""
+
+REGION_RUNNING_TOTAL_SQL = f"""
+WITH m AS (SELECT region, CAST(date_trunc('month', datetime) AS DATE) AS month,
+                  coalesce(sum(item_cnt), 0) AS units, CAST(coalesce(sum({_REV}), 0) AS DECIMAL(38,2)) AS revenue
+           FROM sales_geo WHERE {_RANGE} GROUP BY 1, 2)
+SELECT region, month, units, revenue,
+       sum(units) OVER (PARTITION BY region ORDER BY month ROWS UNBOUNDED PRECEDING) AS cum_units,
+       CAST(sum(revenue) OVER (PARTITION BY region ORDER BY month ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2))
+         AS cum_revenue
+FROM m
+"""
+
+_DAILY = f"""
+WITH a AS (SELECT CAST(datetime AS DATE) AS day, count(*) AS n, sum({_REV}) AS rev
+           FROM sales_geo WHERE {_RANGE} GROUP BY 1),
+     d AS (SELECT c.day, coalesce(a.n, 0) AS n_rows, coalesce(CAST(a.rev AS DOUBLE), 0) AS revenue
+           FROM ({_DAYS}) c LEFT JOIN a USING (day))
+"""
+
+DAILY_MOVING_AVERAGE_SQL = _DAILY + """
+SELECT day, n_rows, revenue,
+       CASE WHEN count(*) OVER w = 7 THEN avg(revenue) OVER w END AS avg7
+FROM d WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+DAILY_ANOMALY_SQL = _DAILY + """
+, s AS (SELECT day, revenue,
+               CASE WHEN count(*) OVER w = 28 THEN avg(revenue) OVER w END AS mean28,
+               CASE WHEN count(*) OVER w = 28 THEN stddev_samp(revenue) OVER w END AS std28
+        FROM d WINDOW w AS (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT day, revenue, mean28, std28,
+       CASE WHEN std28 IS NOT NULL AND std28 <> 0 THEN (revenue - mean28) / std28 END AS z,
+       coalesce(abs(CASE WHEN std28 IS NOT NULL AND std28 <> 0 THEN (revenue - mean28) / std28 END) > 3,
+                false) AS anomaly
+FROM s
+"""
+
+_NOW = "datetime >= TIMESTAMP '2026-06-29' AND datetime < TIMESTAMP '2026-06-30'"
+_THEN = "datetime >= TIMESTAMP '2026-06-22' AND datetime < TIMESTAMP '2026-06-23'"
+
+
+def _kpi(metric: str, expr_now: str, expr_then: str) -> str:
+    return (f"SELECT '{metric}' AS metric, CAST(coalesce({expr_now}, 0) AS DOUBLE) AS value, "
+            f"CAST(coalesce({expr_then}, 0) AS DOUBLE) AS week_ago FROM sales_geo")
+
+
+KPI_TILES_SQL = "WITH k AS (\n" + "\nUNION ALL\n".join([
+    _kpi("n_rows", f"count(*) FILTER (WHERE {_NOW})", f"count(*) FILTER (WHERE {_THEN})"),
+    _kpi("units", f"sum(item_cnt) FILTER (WHERE {_NOW})", f"sum(item_cnt) FILTER (WHERE {_THEN})"),
+    _kpi("revenue", f"sum({_REV}) FILTER (WHERE {_NOW})", f"sum({_REV}) FILTER (WHERE {_THEN})"),
+    _kpi("customers", f"count(DISTINCT customer) FILTER (WHERE {_NOW})",
+         f"count(DISTINCT customer) FILTER (WHERE {_THEN})"),
+]) + """)
+SELECT metric, value, week_ago,
+       CASE WHEN week_ago <> 0 THEN (value - week_ago) / week_ago * 100 END AS change_pct FROM k
+"""
+
+WEEKDAY_HOUR_SQL = f"""
+SELECT CAST(isodow(datetime) AS INTEGER) AS weekday, CAST(hour(datetime) AS INTEGER) AS hour,
+       count(*) AS n_rows, CAST(coalesce(sum({_REV}), 0) AS DECIMAL(38,2)) AS revenue,
+       count(DISTINCT customer) AS customers
+FROM sales_geo WHERE datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_ALERT_BACKTEST_SQL = f"""
+WITH a AS (SELECT region, CAST(datetime AS DATE) AS day, sum({_REV}) AS rev
+           FROM sales_geo WHERE {_RANGE} GROUP BY 1, 2),
+     g AS (SELECT DISTINCT region FROM a),
+     d AS (SELECT g.region, c.day, coalesce(CAST(a.rev AS DOUBLE), 0) AS revenue
+           FROM g CROSS JOIN ({_DAYS}) c
+           LEFT JOIN a ON a.region IS NOT DISTINCT FROM g.region AND a.day = c.day)
+SELECT region, count(*) AS days_evaluated, count(*) FILTER (WHERE revenue < 5000) AS days_triggered,
+       min(day) FILTER (WHERE revenue < 5000) AS first_trigger,
+       max(day) FILTER (WHERE revenue < 5000) AS last_trigger
+FROM d GROUP BY region
+"""
+
+LATE_ARRIVAL_SQL = f"""
+WITH r AS (SELECT *, CAST(date_trunc('month', datetime) AS DATE) AS month,
+                  (loaded_at AT TIME ZONE 'UTC') AS loaded_utc FROM sales_geo WHERE datetime IS NOT NULL)
+SELECT month, count(*) AS n_rows,
+       count(*) FILTER (WHERE loaded_utc >= month + INTERVAL 1 MONTH) AS late_rows,
+       CAST(coalesce(sum({_REV}) FILTER (WHERE loaded_utc >= month + INTERVAL 1 MONTH), 0) AS DECIMAL(38,2))
+         AS late_revenue,
+       max((epoch_us(loaded_utc) - epoch_us(datetime)) / 3.6e9) AS max_lag_hours,
+       count(*) FILTER (WHERE loaded_utc < datetime) AS negative_lag_rows
+FROM r GROUP BY month
+"""
+
+MONTH_REGION_CUSTOMERS_SQL = """
+SELECT CAST(date_trunc('month', datetime) AS DATE) AS month, region,
+       count(DISTINCT customer) AS customers, count(*) AS n_rows
+FROM sales_geo WHERE datetime IS NOT NULL GROUP BY 1, 2
+"""

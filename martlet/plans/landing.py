@@ -287,3 +287,86 @@ def run_reconcile_batches_to_landing(spark: SparkSession, root: str) -> DataFram
 def run_landing_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return coverage_gaps(read_table(spark, root, "load_batches")).select(
         "source_table", "gap_start", "gap_end", "batches_touching")
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------------
+
+_T = {c: f"nullif(trim({c}), '')" for c in GEO_COLUMNS}
+_ISO = r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?"
+_DOT = r"\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}"
+_FIELDS_ORDER = ", ".join(f"{c} NULLS FIRST" for c in GEO_COLUMNS)
+
+_PARSED = f"""
+k AS (SELECT * FROM sales_landing
+      WHERE batch_id IN (SELECT batch_id FROM load_batches WHERE status <> 'failed')),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_id, op, changed_at
+                                                  ORDER BY batch_id, {_FIELDS_ORDER}) AS rn FROM k)
+      WHERE rn = 1),
+t AS (SELECT row_id, nullif(trim(op), '') AS op, changed_at, batch_id,
+             {", ".join(f"{expr} AS {c}" for c, expr in _T.items())} FROM f),
+p AS (SELECT *,
+        CASE WHEN regexp_full_match(datetime, '{_ISO}') THEN TRY_CAST(replace(datetime, 'T', ' ') AS TIMESTAMP)
+             WHEN regexp_full_match(datetime, '{_DOT}') THEN TRY_CAST(
+               substr(datetime, 7, 4) || '-' || substr(datetime, 4, 2) || '-' || substr(datetime, 1, 2)
+               || ' ' || substr(datetime, 12, 5) || ':00' AS TIMESTAMP) END AS p_datetime,
+        CASE WHEN regexp_full_match(item_cnt, '[+-]?\\d+(\\.0+)?')
+             THEN TRY_CAST(regexp_extract(item_cnt, '^([+-]?\\d+)', 1) AS INTEGER) END AS p_item_cnt,
+        CASE WHEN regexp_full_match(item_price, '[+-]?\\d+([.,]\\d{{1,2}})?')
+             THEN TRY_CAST(replace(item_price, ',', '.') AS DECIMAL(10,2)) END AS p_item_price
+      FROM t),
+v AS (SELECT * FROM p WHERE op IN ('I', 'U', 'D') AND (op = 'D' OR (
+        (datetime IS NULL OR p_datetime IS NOT NULL) AND (item_cnt IS NULL OR p_item_cnt IS NOT NULL)
+        AND (item_price IS NULL OR p_item_price IS NOT NULL)
+        AND {" AND ".join(f"coalesce(length({c}) <= 255, true)" for c in TEXT_COLUMNS)}))),
+c AS (SELECT row_id, op, changed_at, batch_id,
+             CASE WHEN op <> 'D' THEN p_datetime END AS datetime,
+             {", ".join(f"CASE WHEN op <> 'D' THEN {c} END AS {c}" for c in TEXT_COLUMNS)},
+             CASE WHEN op <> 'D' THEN p_item_cnt END AS item_cnt,
+             CASE WHEN op <> 'D' THEN p_item_price END AS item_price
+      FROM v)
+"""
+
+ACCEPTED_CHANGES_SQL = f"WITH {_PARSED} SELECT * FROM c"
+
+CURRENT_STATE_SQL = f"""
+WITH {_PARSED},
+w AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY changed_at DESC,
+        CASE op WHEN 'D' THEN 3 WHEN 'U' THEN 2 ELSE 1 END DESC) AS rk FROM c)
+SELECT row_id, {", ".join(GEO_COLUMNS)}, changed_at FROM w WHERE rk = 1 AND op <> 'D'
+"""
+
+BATCH_RECONCILIATION_SQL = """
+WITH d AS (
+  SELECT l.batch_id, count(*) AS delivered_rows,
+         count(DISTINCT struct_pack(r := l.row_id, o := l.op, c := l.changed_at)) AS distinct_changes,
+         count(*) FILTER (WHERE b.batch_id IS NOT NULL AND NOT coalesce(
+             l.changed_at >= b.window_start AND l.changed_at < b.window_end, false)) AS out_of_window
+  FROM sales_landing l LEFT JOIN load_batches b USING (batch_id) GROUP BY l.batch_id)
+SELECT coalesce(b.batch_id, d.batch_id) AS batch_id, b.status, b.row_count,
+       coalesce(d.delivered_rows, 0) AS delivered_rows, coalesce(d.distinct_changes, 0) AS distinct_changes,
+       coalesce(d.delivered_rows, 0) - coalesce(d.distinct_changes, 0) AS duplicate_rows,
+       coalesce(d.out_of_window, 0) AS out_of_window,
+       coalesce(b.row_count IS NOT NULL AND b.row_count <> coalesce(d.distinct_changes, 0), false)
+         AS count_mismatch
+FROM load_batches b FULL JOIN d ON b.batch_id = d.batch_id
+"""
+
+COVERAGE_GAPS_SQL = """
+WITH c AS (SELECT source_table, window_start AS s, window_end AS e FROM load_batches WHERE status = 'complete'),
+o AS (SELECT *, max(e) OVER (PARTITION BY source_table ORDER BY s, e
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM c),
+i AS (SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY source_table ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS id FROM o),
+m AS (SELECT source_table, id, min(s) AS s, max(e) AS e FROM i GROUP BY 1, 2),
+sp AS (SELECT source_table, min(window_start) AS ss, max(window_end) AS se FROM load_batches GROUP BY 1),
+b AS (SELECT source_table, e AS gs, lead(s) OVER (PARTITION BY source_table ORDER BY s) AS ge FROM m),
+h AS (SELECT sp.source_table, ss AS gs, coalesce(min(m.s), se) AS ge
+      FROM sp LEFT JOIN m USING (source_table) GROUP BY sp.source_table, ss, se),
+t AS (SELECT sp.source_table, max(m.e) AS gs, se AS ge FROM sp JOIN m USING (source_table)
+      GROUP BY sp.source_table, se),
+g AS (SELECT * FROM b WHERE ge IS NOT NULL UNION ALL SELECT * FROM h UNION ALL SELECT * FROM t)
+SELECT g.source_table, gs AS gap_start, ge AS gap_end, count(lb.batch_id) AS batches_touching
+FROM g LEFT JOIN load_batches lb
+  ON lb.source_table = g.source_table AND lb.window_start < ge AND lb.window_end > gs
+WHERE gs < ge GROUP BY 1, 2, 3
+"""

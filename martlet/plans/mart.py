@@ -265,3 +265,22 @@ def run_incremental_load_since_watermark(spark: SparkSession, root: str,
     empty_mart(spark, table, location)
     log = WatermarkLog(spark, os.path.join(location, "_watermarks"))
     return incremental_load(sales_geo(spark, root), table, location, log, until)
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------------
+
+_MART_COLUMNS = ", ".join(RAW_COLUMNS)
+
+MART_ROWS_SQL = f"""
+SELECT {_MART_COLUMNS}, CAST(date_trunc('month', datetime) AS DATE) AS month FROM sales_geo
+"""
+
+REFRESHED_MONTHS_SQL = f"""
+SELECT {_MART_COLUMNS}, CAST(date_trunc('month', datetime) AS DATE) AS month FROM sales_geo
+WHERE datetime >= TIMESTAMP '2025-03-01' AND datetime < TIMESTAMP '2025-06-01'
+"""
+
+FIRST_INCREMENT_SQL = f"""
+SELECT {_MART_COLUMNS}, CAST(date_trunc('month', datetime) AS DATE) AS month FROM sales_geo
+WHERE loaded_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+"""

@@ -107,3 +107,13 @@ def run_insert_select_append(spark: SparkSession, root: str) -> DataFrame:
     create_table(spark, name, SALES_GEO, work_dir(spark, "insert_select"))
     insert_select(read_table(spark, root, "sales_flat").select(*SALES_COLUMNS), name, SALES_COLUMNS)
     return spark.table(name)
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------------
+
+SCANNED_COLUMNS_SQL = "SELECT customer, datetime, item_price FROM sales_geo"
+
+FLAT_INTO_GEO_SQL = """
+SELECT datetime, category_1, category_2, product, customer, CAST(NULL AS VARCHAR) AS city,
+       CAST(NULL AS VARCHAR) AS region, item_cnt, item_price FROM sales_flat
+"""
