@@ -135,7 +135,7 @@ class LandingStore:
         return self.spark.read.parquet(self._p(f"state/{latest}"))
 
     def publish_state(self, state: DataFrame) -> DataFrame:
-        version = dt.datetime.utcnow().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         state.write.parquet(self._p(f"state/{version}"))
         log = self.read("state_log")
         seq = 0 if log is None else (log.agg(F.max("seq")).first()[0] + 1)

@@ -60,7 +60,7 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def _run_folder(location: str) -> str:
-    return os.path.join(location, "runs", dt.datetime.utcnow().strftime("%Y%m%dT%H%M%S") + "-" +
+    return os.path.join(location, "runs", dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" +
                         uuid.uuid4().hex[:12])
 
 
@@ -204,7 +204,7 @@ def incremental_load(raw: DataFrame, table: str, location: str, log: WatermarkLo
     staged = os.path.join(folder, "new")
     new_rows.write.partitionBy("month").parquet(staged)
     touched = _written_months(spark, staged)
-    added = spark.read.parquet(staged)
+    added = spark.read.schema(MART).parquet(staged)
     if touched:
         keep = spark.table(table)
         if w is None:
