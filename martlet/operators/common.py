@@ -50,3 +50,43 @@ def utc_instant(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, c))
+
+
+def fanout_metrics(df: DataFrame, entries: list[Column], customer_entries: list[Column],
+                   decode=None) -> DataFrame:
+    """The four dashboard metrics per entry, for rows fanned out to every entry they match.
+
+    ``entries`` are conditional struct keys (NULL when a row does not match);
+    each row is emitted once per matching key and the additive metrics
+    are combined map-side.  Distinct customers are counted only for the
+    keys in ``customer_entries``, from (key, customer) pairs made distinct
+    first, so the customer-level shuffle carries only the charts or rules
+    that ask for it.  Those keys may use a cheaper encoding (text in place
+    of arrays); ``decode`` maps them back to the keys of ``entries``.
+    Returns ``_e`` (the key) with ``n_rows``, ``units``, ``revenue`` and
+    ``customers`` as doubles.
+    """
+    from martlet.functions.metrics import line_revenue
+
+    def fan(cols, keys):
+        # explode + filter stays in generated code; array_compact would not
+        return df.select(*cols, F.explode(F.array(*keys)).alias("_e")).filter(F.col("_e").isNotNull())
+
+    add = fan(["item_cnt", "item_price"], entries).groupBy("_e").agg(
+        F.count(F.lit(1)).cast("double").alias("n_rows"),
+        F.sum("item_cnt").cast("double").alias("units"),
+        F.sum(line_revenue()).cast("double").alias("revenue"),
+        F.lit(None).cast("double").alias("customers"))
+    if not customer_entries:
+        return add
+    pairs = fan(["customer"], customer_entries).filter(F.col("customer").isNotNull()).distinct()
+    counted = pairs.groupBy("_e").agg(F.count(F.lit(1)).cast("double").alias("customers"))
+    if decode is not None:
+        counted = counted.withColumn("_e", decode(F.col("_e")))
+    counted = counted.select("_e", F.lit(None).cast("double").alias("n_rows"),
+                             F.lit(None).cast("double").alias("units"),
+                             F.lit(None).cast("double").alias("revenue"), "customers")
+    both = add.unionByName(counted)
+    return both.groupBy("_e").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
+        F.coalesce(F.max("customers"), F.lit(0.0)).alias("customers")).filter(F.col("n_rows").isNotNull())
