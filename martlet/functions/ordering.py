@@ -3,8 +3,9 @@
 A window with an ORDER BY but no PARTITION BY moves every row into one task.
 These helpers range-partition the rows instead, number them inside each
 partition, and add the offset of their partition, computed from one small
-row per partition.  The numbered rows are checkpointed so that the counts
-and the positions are taken from the same materialised data.
+row per partition.  The numbered rows are written once (a Parquet table in
+the checkpoint folder) so that the counts and the positions are taken from
+the same materialised data.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.session import ensure_checkpoint_dir
+from martlet.session import materialize
 
 _PID_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def _numbered(df: DataFrame, order: list[Column], split_ties: bool) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
     keys = list(order)
     if split_ties:
         # identical rows are interchangeable; a random last key lets range
@@ -28,7 +28,7 @@ def _numbered(df: DataFrame, order: list[Column], split_ties: bool) -> DataFrame
               .sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranked = ranked.withColumn("_pid", F.shiftright("_mid", _PID_SHIFT))
-    return ranked.checkpoint(eager=True)
+    return materialize(ranked, "numbered")
 
 
 def _offsets(numbered: DataFrame, sums: list[str]) -> DataFrame:

@@ -3,18 +3,17 @@
 A basket is one customer's purchases on one sale date.  Pair counting is a
 self-join of (basket, product) on the basket key followed by a grouped
 count; products held by fewer than ``min_support`` baskets are pruned
-before the join (a pair can never be more frequent than either item).  A
-basket is bounded by the product catalogue, and adaptive execution splits
-an oversized basket's partition across tasks (skew join).
+before the join (a pair can never be more frequent than either item), and
+large baskets are salted into slices so their pairs spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.operators.common import sales_geo
-from martlet.session import ensure_checkpoint_dir
+from martlet.session import materialize
 
 
 def basket_items(df: DataFrame) -> DataFrame:
@@ -24,14 +23,26 @@ def basket_items(df: DataFrame) -> DataFrame:
             .select("customer", F.to_date("datetime").alias("day"), "product").distinct())
 
 
-def pair_counts(items: DataFrame, min_support: int = 5) -> DataFrame:
-    """Baskets holding both products of each pair ``a < b`` seen together at least ``min_support`` times."""
+def pair_counts(items: DataFrame, min_support: int = 5, chunk: int = 64):
+    """Baskets holding both products of each pair ``a < b`` seen together at least ``min_support`` times.
+
+    A basket larger than ``chunk`` items is split: its items are salted
+    into ``k = ceil(size / chunk)`` slices and each slice is joined with the
+    whole basket, so one task expands at most ``chunk`` items against one
+    basket instead of all pairs of a large basket.  Pair counts are combined
+    per task before the shuffle.  Returns (pairs, baskets per product).
+    """
     per_item = items.groupBy("product").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = per_item.filter(F.col("baskets") >= min_support).select("product")
     kept = items.join(frequent, "product", "left_semi")
-    a = kept.select("customer", "day", F.col("product").alias("product_a"))
-    b = kept.select("customer", "day", F.col("product").alias("product_b"))
-    pairs = (a.join(b, ["customer", "day"]).filter(F.col("product_a") < F.col("product_b"))
+    # items are distinct per basket, so a basket is bounded by the product catalogue
+    size = F.count(F.lit(1)).over(Window.partitionBy("customer", "day"))
+    sized = kept.withColumn("_k", F.greatest(F.lit(1), F.ceil(size / chunk)).cast("int"))
+    a = sized.select("customer", "day", F.col("product").alias("product_a"),
+                     F.pmod(F.xxhash64("product"), F.col("_k")).cast("int").alias("_salt"))
+    b = sized.select("customer", "day", F.col("product").alias("product_b"),
+                     F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_salt"))
+    pairs = (a.join(b, ["customer", "day", "_salt"]).filter(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("support"))
              .filter(F.col("support") >= min_support))
     return pairs, per_item
@@ -58,21 +69,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """Label every node with the smallest node of its component (iterative min-label propagation).
 
     Each round sends labels across edges and keeps the minimum per node; the
-    labels are checkpointed every round so the lineage stays one round deep.
+    labels are written every round so the lineage stays one round deep.
     Stops when a round changes no label.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-           .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
-           .distinct().checkpoint(eager=True))
-    labels = und.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")) \
-        .withColumnRenamed("u", "node").checkpoint(eager=True)
+    und = materialize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+                      .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
+                      .distinct(), "edges")
+    labels = materialize(und.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label"))
+                         .withColumnRenamed("u", "node"), "labels")
     for _ in range(max_iterations):
         sent = und.join(labels.withColumnRenamed("node", "u"), "u").select(
             F.col("v").alias("node"), "label")
         new = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True)
+        new = materialize(new, "labels")
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new

@@ -249,11 +249,33 @@ def coverage_gaps(batches: DataFrame) -> DataFrame:
     tail = edges.filter(F.col("last_e").isNotNull()).select(
         "source_table", F.col("last_e").alias("gap_start"), F.col("span_end").alias("gap_end"))
     gaps = between.unionByName(head).unionByName(tail).filter(F.col("gap_start") < F.col("gap_end"))
-    touching = batches.select(F.col("source_table").alias("_t"), "window_start", "window_end")
-    on = (F.col("source_table") == F.col("_t")) & (F.col("window_start") < F.col("gap_end")) & \
-        (F.col("window_end") > F.col("gap_start"))
-    return (gaps.join(touching, on, "left").groupBy("source_table", "gap_start", "gap_end")
-            .agg(F.count("_t").alias("batches_touching")))
+    return gaps.join(_touching_counts(batches, gaps), ["source_table", "gap_start"])
+
+
+def _touching_counts(batches: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Batches overlapping each gap, from ordered event counts instead of a pairwise join.
+
+    A window ``[s, e)`` overlaps ``[gs, ge)`` exactly when ``s < ge`` and not
+    ``e <= gs`` (then ``s < gs`` too), so the count is (starts before ``ge``)
+    minus (ends at or before ``gs``).  Both are running counts over one
+    sorted list of starts, ends and gap bounds per shard.
+    """
+    z = F.lit(0)
+    starts = batches.select("source_table", F.col("window_start").alias("t"), F.lit(3).alias("o"),
+                            F.lit(1).alias("s"), z.alias("e"), F.lit(None).cast("timestamp").alias("g"))
+    ends = batches.select("source_table", F.col("window_end").alias("t"), F.lit(0).alias("o"),
+                          z.alias("s"), F.lit(1).alias("e"), F.lit(None).cast("timestamp").alias("g"))
+    upper = gaps.select("source_table", F.col("gap_end").alias("t"), F.lit(1).alias("o"), z.alias("s"),
+                        z.alias("e"), F.col("gap_start").alias("g"))
+    lower = gaps.select("source_table", F.col("gap_start").alias("t"), F.lit(2).alias("o"), z.alias("s"),
+                        z.alias("e"), F.col("gap_start").alias("g"))
+    events = starts.unionByName(ends).unionByName(upper).unionByName(lower)
+    w = Window.partitionBy("source_table").orderBy("t", "o").rowsBetween(Window.unboundedPreceding, 0)
+    counted = events.withColumn("_s", F.sum("s").over(w)).withColumn("_e", F.sum("e").over(w))
+    marks = counted.filter(F.col("o").isin(1, 2))
+    return marks.groupBy("source_table", F.col("g").alias("gap_start")).agg(
+        (F.sum(F.when(F.col("o") == 1, F.col("_s"))) - F.sum(F.when(F.col("o") == 2, F.col("_e"))))
+        .cast("bigint").alias("batches_touching"))
 
 
 def _inputs(spark: SparkSession, root: str):

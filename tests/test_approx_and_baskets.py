@@ -100,3 +100,16 @@ def test_components_of_a_chain(spark):
     labels = {r["node"]: r["label"] for r in baskets.connected_components(edges).collect()}
     assert all(labels[f"n{i:03d}"] == "n000" for i in range(41))
     assert labels["y"] == "x"
+
+
+def test_salted_pairs_equal_plain_pairs(spark):
+    # made-up baskets: one large basket of 300 items and a few small ones
+    rows = [("big", 1, f"p{i:03d}") for i in range(300)] + \
+        [("c1", d, p) for d in range(6) for p in ("p001", "p002", "p003")]
+    items = spark.createDataFrame(rows, "customer string, day int, product string")
+    salted, _ = baskets.pair_counts(items, 1, chunk=16)
+    plain, _ = baskets.pair_counts(items, 1, chunk=10_000)
+    assert salted.count() == 300 * 299 // 2
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    top = {(r[0], r[1]): r[2] for r in salted.filter("support > 1").collect()}
+    assert top == {("p001", "p002"): 7, ("p001", "p003"): 7, ("p002", "p003"): 7}
