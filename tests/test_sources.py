@@ -99,3 +99,15 @@ def test_jdbc_round_trip_keeps_rows_and_nulls(spark):
     assert jdbc.read_jdbc(spark, url, "SALES", options=DERBY).count() == 600
     jdbc.write_jdbc(src, url, "SALES", mode="overwrite", declared_types=False, options=DERBY)
     assert jdbc.read_jdbc(spark, url, "SALES", options=DERBY).count() == 300
+
+
+def test_failed_overwrite_leaves_the_previous_rows(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    src = generate.generate_sales(spark, 100, seed=2, as_of=dt.datetime(2024, 1, 1))
+    jdbc.write_jdbc(src, url, "SALES", mode="overwrite", declared_types=False, options=DERBY)
+    bad = src.withColumn("item_cnt", F.when(F.col("item_cnt") == 4, F.raise_error(F.lit("stop")))
+                         .otherwise(F.col("item_cnt")))
+    with pytest.raises(Exception):
+        jdbc.write_jdbc(bad, url, "SALES", mode="overwrite", declared_types=False, options=DERBY)
+    back = jdbc.read_jdbc(spark, url, "SALES", options=DERBY, schema=SALES)
+    assert back.exceptAll(src).count() == 0 and back.count() == 100
