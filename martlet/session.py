@@ -66,7 +66,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; name a shared folder for checkpoints and job output")
         configured = tempfile.mkdtemp(prefix="martlet-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
