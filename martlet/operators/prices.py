@@ -129,6 +129,29 @@ def _monthly(df: DataFrame) -> DataFrame:
             .withColumn("p", F.col("_rev").cast("double") / F.col("q")))
 
 
+def return_rates(df: DataFrame) -> DataFrame:
+    """Units sold and returned per product and month, with the returned share of units sold.
+
+    Returns are lines with negative ``item_cnt``; the rate is NULL when
+    nothing was sold that month.
+    """
+    kept = df.filter(F.col("product").isNotNull() & F.col("datetime").isNotNull()
+                     & F.col("item_cnt").isNotNull())
+    sold = F.when(F.col("item_cnt") > 0, F.col("item_cnt"))
+    back = F.when(F.col("item_cnt") < 0, -F.col("item_cnt"))
+    return (kept.groupBy("product", month("datetime").alias("month"))
+            .agg(F.coalesce(F.sum(sold), F.lit(0)).cast("bigint").alias("units_sold"),
+                 F.coalesce(F.sum(back), F.lit(0)).cast("bigint").alias("units_returned"),
+                 F.count(F.when(F.col("item_cnt") < 0, 1)).alias("return_lines"))
+            .withColumn("return_rate", F.when(F.col("units_sold") > 0,
+                                              F.col("units_returned") / F.col("units_sold"))))
+
+
+def run_return_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return return_rates(sales_geo(spark, root)).select(
+        "product", "month", "units_sold", "units_returned", "return_lines", "return_rate")
+
+
 def run_price_histogram(spark: SparkSession, root: str, width=10.00) -> DataFrame:
     return histogram(sales_geo(spark, root), width)
 
@@ -216,3 +239,15 @@ WITH m AS (SELECT product, CAST(date_trunc('month', datetime) AS DATE) AS month,
 SELECT month, count(*) AS n_products, 100 * sum(p * q0) / sum(p0 * q0) AS index
 FROM m JOIN b USING (product) GROUP BY month
 """
+
+PRODUCT_RETURN_RATE_SQL = """
+SELECT product, CAST(date_trunc('month', datetime) AS DATE) AS month,
+       coalesce(sum(item_cnt) FILTER (WHERE item_cnt > 0), 0) AS units_sold,
+       coalesce(-sum(item_cnt) FILTER (WHERE item_cnt < 0), 0) AS units_returned,
+       count(*) FILTER (WHERE item_cnt < 0) AS return_lines,
+       CASE WHEN coalesce(sum(item_cnt) FILTER (WHERE item_cnt > 0), 0) > 0
+            THEN coalesce(-sum(item_cnt) FILTER (WHERE item_cnt < 0), 0)
+                 / sum(item_cnt) FILTER (WHERE item_cnt > 0) END AS return_rate
+FROM sales_geo WHERE product IS NOT NULL AND datetime IS NOT NULL AND item_cnt IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -146,6 +146,30 @@ def product_conflicts(frames) -> DataFrame:
                 (F.col("_top") / F.col("_all")).alias("main_share")))
 
 
+def label_variants(df: DataFrame, columns=("category_1", "category_2", "region", "city")) -> DataFrame:
+    """Labels that differ only by case or surrounding white space, per column.
+
+    One row per (column, normalised label) with at least two spellings:
+    the spellings seen, the most used one (ties to the smallest by code
+    point) and the rows carrying any other spelling.
+    """
+    long = df.select(*columns).unpivot([], list(columns), "column_name", "label") \
+        .filter(F.col("label").isNotNull())
+    per = long.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("n"))
+    per = per.withColumn("normalized", F.lower(F.trim("label")))
+    return (per.groupBy("column_name", "normalized").agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.sort_array(F.collect_list("label")).alias("spellings"),
+        smallest_by_count("label").alias("main_label"),
+        (F.sum("n") - F.max("n")).cast("bigint").alias("other_rows"))
+        .filter(F.col("n_spellings") >= 2))
+
+
+def run_label_variants(spark: SparkSession, root: str) -> DataFrame:
+    return label_variants(sales_geo(spark, root)).select(
+        "column_name", "normalized", "n_spellings", "spellings", "main_label", "other_rows")
+
+
 def run_duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_rows(sales_geo(spark, root), RAW_COLUMNS)
 
@@ -237,3 +261,17 @@ SELECT product, k AS n_pairs, category_1 AS main_category_1, category_2 AS main_
        n / tot AS main_share
 FROM r WHERE rk = 1 AND k >= 2
 """
+
+LABEL_VARIANTS_SQL = """
+WITH l AS (SELECT 'category_1' AS column_name, category_1 AS label FROM sales_geo
+           UNION ALL SELECT 'category_2', category_2 FROM sales_geo
+           UNION ALL SELECT 'region', region FROM sales_geo
+           UNION ALL SELECT 'city', city FROM sales_geo),
+     p AS (SELECT column_name, label, lower(trim(label)) AS normalized, count(*) AS n
+           FROM l WHERE label IS NOT NULL GROUP BY 1, 2, 3),
+     r AS (SELECT *, row_number() OVER (PARTITION BY column_name, normalized ORDER BY n DESC, label) AS rk
+           FROM p)
+SELECT column_name, normalized, count(*) AS n_spellings, list_sort(list(label)) AS spellings,
+       max(CASE WHEN rk = 1 THEN label END) AS main_label, CAST(sum(n) - max(n) AS BIGINT) AS other_rows
+FROM r GROUP BY column_name, normalized HAVING count(*) >= 2
+"""
