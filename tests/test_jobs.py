@@ -86,3 +86,17 @@ def test_nightly_run_resumes_at_the_first_unfinished_stage(spark, sf001):
     resumed = nightly.nightly_run(landing, batches, rules, folder, "mart_nightly_resume")
     fresh = nightly.nightly_run(landing, batches, rules, work_dir(spark, "nightly"), "mart_nightly_fresh")
     assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
+
+
+def test_nightly_alerts_equal_rules_over_the_merged_state(spark, sf001):
+    from martlet.plans import alerts
+    from martlet.plans import landing as L
+
+    landing = read_table(spark, sf001, "sales_landing")
+    batches = read_table(spark, sf001, "load_batches")
+    rules = read_table(spark, sf001, "alert_rules")
+    out = nightly.nightly_run(landing, batches, rules, work_dir(spark, "nightly"), "mart_nightly_equal")
+    state = L.current_state(L.ingest(landing, batches).filter(F.size("reasons") == 0))
+    expected = alerts.evaluate_rules(rules.filter(F.col("source_table") == "sales_geo"),
+                                     {"sales_geo": nightly.state_as_sales(state)})
+    assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
