@@ -29,6 +29,13 @@ OPS = ("I", "U", "D")
 OP_RANK = {"I": 1, "U": 2, "D": 3}
 
 
+def change_month():
+    """First day of the UTC month of ``changed_at``: the partition key of the change table."""
+    from martlet.operators.common import utc_wall_clock
+
+    return F.trunc(F.to_date(utc_wall_clock("changed_at")), "month")
+
+
 def usable_batches(batches: DataFrame) -> DataFrame:
     return batches.filter(F.col("status") != "failed").select("batch_id")
 
@@ -124,8 +131,23 @@ class LandingStore:
                     .withColumn("logged_at", F.current_timestamp()), name)
 
     def changes(self) -> DataFrame:
+        """Accepted changes (partitioned on disk by the UTC month of ``changed_at``)."""
         df = self.read("changes")
-        return df if df is not None else self.spark.createDataFrame([], CHANGES)
+        if df is None:
+            return self.spark.createDataFrame([], CHANGES)
+        return df.select(*[f.name for f in CHANGES.fields])
+
+    def changes_between(self, first, last) -> DataFrame:
+        """Accepted changes whose change month lies in ``[first, last]`` (partitions pruned)."""
+        df = self.read("changes")
+        if df is None or first is None:
+            return self.spark.createDataFrame([], CHANGES)
+        kept = df.filter((F.col("change_month") >= F.lit(first)) & (F.col("change_month") <= F.lit(last)))
+        return kept.select(*[f.name for f in CHANGES.fields])
+
+    def append_changes(self, df: DataFrame) -> None:
+        df.withColumn("change_month", change_month()).write.mode("append") \
+            .partitionBy("change_month").parquet(self._p("changes"))
 
     def state(self) -> DataFrame | None:
         log = self.read("state_log")
@@ -155,9 +177,11 @@ def ingest_batches(landing: DataFrame, batches: DataFrame, store: LandingStore)
     fresh = landing.join(store.logged_batches("ingested"), "batch_id", "left_anti")
     parsed = ingest(fresh, batches).persist()
     try:
-        known = store.changes().select(*CHANGE_KEY)
+        # a redelivered change keeps its change time, so only that month range can hold it
+        span = parsed.agg(F.min(change_month()), F.max(change_month())).first()
+        known = store.changes_between(span[0], span[1]).select(*CHANGE_KEY)
         new_ok = accepted(parsed).join(known, CHANGE_KEY, "left_anti")
-        store.append(new_ok, "changes")
+        store.append_changes(new_ok)
         store.append(rejected(parsed), "quarantine")
         done = fresh.join(usable_batches(batches), "batch_id", "left_semi").select("batch_id")
         store.log_batches(done, "ingested")
@@ -191,8 +215,10 @@ def merge_batches(store: LandingStore) -> DataFrame:
     merging is an associative "latest wins" and a batch merged twice changes
     nothing.  Returns the visible current state.
     """
-    changes = store.changes()
-    pending = changes.join(store.logged_batches("merged"), "batch_id", "left_anti")
+    # batch ids ingested but not merged yet: a short list per run
+    waiting = [r[0] for r in store.logged_batches("ingested")
+               .join(store.logged_batches("merged"), "batch_id", "left_anti").distinct().collect()]
+    pending = store.changes().filter(F.col("batch_id").isin(waiting))
     previous = store.state()
     pending_rows = pending.select("row_id", "op", "changed_at", *GEO_COLUMNS)
     combined = pending_rows if previous is None else previous.unionByName(pending_rows)
