@@ -96,20 +96,24 @@ class LandingStore:
     """Where ingestion and merging keep their tables and logs.
 
     ``changes`` and ``quarantine`` are append-only Parquet tables,
-    ``ingested`` and ``merged`` log batch ids already processed, and
-    ``state/<version>`` holds the current state written by each merge, the
-    newest version listed last in ``state_log``.
+    ``ingested`` and ``merged`` log batch ids already processed.  The current
+    state is kept in row-id range buckets of ``bucket_width`` ids; each merge
+    writes only the buckets its changes touch under ``state/<version>`` and
+    appends the new ``{bucket: folder}`` manifest to ``state_log``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, bucket_width: int = 1_000_000):
+        self.spark, self.path, self.bucket_width = spark, path, bucket_width
 
     def _p(self, name):
         return os.path.join(self.path, name)
 
     def _exists(self, name) -> bool:
+        return self._path_exists(self._p(name))
+
+    def _path_exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self._p(name))
+        p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def read(self, name, schema=None) -> DataFrame | None:
@@ -149,21 +153,63 @@ class LandingStore:
         df.withColumn("change_month", change_month()).write.mode("append") \
             .partitionBy("change_month").parquet(self._p("changes"))
 
-    def state(self) -> DataFrame | None:
+    # --- current state: row-id range buckets, one folder per bucket and version ---------------
+
+    def _manifest(self) -> dict:
+        """``{bucket: folder}`` of the newest state version (one small row per bucket)."""
         log = self.read("state_log")
         if log is None:
+            return {}
+        latest = log.agg(F.max("seq")).first()[0]
+        return {r["bucket"]: r["folder"] for r in
+                log.filter((F.col("seq") == latest) & F.col("bucket").isNotNull())
+                .select("bucket", "folder").collect()}
+
+    def _read_folders(self, folders) -> DataFrame:
+        schema = STATE_ROWS
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def state(self, buckets=None) -> DataFrame | None:
+        """Winning change per row id (deletes included), optionally only some buckets."""
+        manifest = self._manifest()
+        if not manifest and self.read("state_log") is None:
             return None
-        latest = log.orderBy(F.col("seq").desc()).select("version").first()[0]
-        return self.spark.read.parquet(self._p(f"state/{latest}"))
+        if buckets is not None:
+            manifest = {b: f for b, f in manifest.items() if b in set(buckets)}
+        return self._read_folders(sorted(manifest.values()))
 
-    def publish_state(self, state: DataFrame) -> DataFrame:
+    def publish_state(self, rows: DataFrame, touched) -> DataFrame:
+        """Write the new content of the ``touched`` buckets, then list a new version.
+
+        Untouched buckets keep their folders; the version becomes visible only
+        when its manifest rows are appended, after the data is written.
+        """
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        state.write.parquet(self._p(f"state/{version}"))
+        folder = self._p(f"state/{version}")
+        rows.withColumn("bucket", bucket_of("row_id", self.bucket_width)) \
+            .write.partitionBy("bucket").parquet(folder)
+        manifest = {b: f for b, f in self._manifest().items() if b not in set(touched)}
+        for b in touched:
+            path = os.path.join(folder, f"bucket={b}")
+            if self._path_exists(path):
+                manifest[b] = path
         log = self.read("state_log")
         seq = 0 if log is None else (log.agg(F.max("seq")).first()[0] + 1)
-        self.append(self.spark.createDataFrame([(seq, version)], "seq bigint, version string"),
-                    "state_log")
-        return self.spark.read.parquet(self._p(f"state/{version}"))
+        entries = [(seq, b, f) for b, f in sorted(manifest.items())] or [(seq, None, None)]
+        self.append(self.spark.createDataFrame(entries, "seq bigint, bucket bigint, folder string")
+                    .coalesce(1), "state_log")
+        return self.state()
+
+
+STATE_ROWS = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("op", T.StringType()),
+                           T.StructField("changed_at", T.TimestampType())]
+                          + [CHANGES[c] for c in GEO_COLUMNS])
+
+
+def bucket_of(col: str, width: int):
+    return F.floor(F.col(col) / F.lit(width)).cast("bigint")
 
 
 def ingest_batches(landing: DataFrame, batches: DataFrame, store: LandingStore) -> DataFrame:
@@ -213,16 +259,19 @@ def merge_batches(store: LandingStore) -> DataFrame:
 
     The state keeps the winning change of every row id, deletes included, so
     merging is an associative "latest wins" and a batch merged twice changes
-    nothing.  Returns the visible current state.
+    nothing.  Only the row-id buckets the pending changes fall into are read
+    and rewritten.  Returns the visible current state.
     """
     # batch ids ingested but not merged yet: a short list per run
     waiting = [r[0] for r in store.logged_batches("ingested")
                .join(store.logged_batches("merged"), "batch_id", "left_anti").distinct().collect()]
     pending = store.changes().filter(F.col("batch_id").isin(waiting))
-    previous = store.state()
     pending_rows = pending.select("row_id", "op", "changed_at", *GEO_COLUMNS)
+    # the buckets a merge touches: at most one row per bucket reaches the driver
+    touched = [r[0] for r in pending_rows.select(bucket_of("row_id", store.bucket_width)).distinct().collect()]
+    previous = store.state(touched)
     combined = pending_rows if previous is None else previous.unionByName(pending_rows)
-    state = store.publish_state(latest_per_row(combined))
+    state = store.publish_state(latest_per_row(combined), touched)
     store.log_batches(pending.select("batch_id"), "merged")
     return visible(state)
 

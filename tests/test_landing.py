@@ -119,3 +119,20 @@ def test_coverage_gaps(spark):
     gaps = sorted((r.source_table, r.gap_start.day, r.gap_end.day, r.batches_touching)
                   for r in L.coverage_gaps(batches).collect())
     assert gaps == [("s", 5, 7, 1), ("s", 9, 12, 1)]
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    rows = [row(i, "I", 1, 1, price="1.00") for i in range(1, 40)] + [row(5, "U", 2, 2, price="9.00")]
+    landing = spark.createDataFrame(rows, LANDING)
+    batches = spark.createDataFrame([(1, "complete"), (2, "complete")], "batch_id bigint, status string")
+    store = L.LandingStore(spark, work_dir(spark, "landing"), bucket_width=10)
+    L.ingest_batches(landing.filter(F.col("batch_id") == 1), batches, store)
+    L.merge_batches(store)
+    before = store._manifest()
+    assert sorted(before) == [0, 1, 2, 3]
+    L.ingest_batches(landing, batches, store)
+    state = L.merge_batches(store)
+    after = store._manifest()
+    assert [b for b in after if after[b] != before[b]] == [0]
+    assert {r.row_id: str(r.item_price) for r in state.collect()}[5] == "9.00"
+    assert state.count() == 39
