@@ -21,10 +21,24 @@ def sales_flat(spark: SparkSession, root: str, columns=None) -> DataFrame:
 
 
 def ntz(value) -> Column:
-    """A TIMESTAMP_NTZ literal for a date or datetime."""
-    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+    """A TIMESTAMP_NTZ literal for a date or datetime, independent of any time zone.
+
+    The literal is cast from text: a Python datetime literal would pass
+    through an instant and shift by the session zone.  Zoned datetimes are
+    taken at their UTC wall-clock time.
+    """
+    return F.lit(ntz_text(value)).cast("timestamp_ntz")
+
+
+def ntz_text(value) -> str:
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    elif isinstance(value, dt.date):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    else:
+        value = dt.datetime.fromisoformat(str(value))
+    return value.isoformat(sep=" ")
 
 
 def in_range(col: str, start, end) -> Column:
@@ -48,7 +62,7 @@ def smallest_by_count(label: str | Column, count: str = "n") -> Column:
 def utc_instant(col: str | Column) -> Column:
     """A zone-less wall-clock time read as UTC, as a zoned TIMESTAMP, whatever the session zone."""
     c = F.col(col) if isinstance(col, str) else col
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = ntz(dt.datetime(1970, 1, 1))
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, c))
 
 

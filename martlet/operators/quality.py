@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators.common import sales_flat, sales_geo, smallest_by_count, utc_wall_clock
+from martlet.operators.common import ntz, sales_flat, sales_geo, smallest_by_count, utc_wall_clock
 from martlet.schemas import RAW_COLUMNS, TEXT_COLUMNS
 
 
@@ -30,7 +30,7 @@ def _rule_conditions():
         blank = cond if blank is None else blank | cond
     return {
         "datetime_after_load": F.col("datetime") > utc_wall_clock("loaded_at"),
-        "datetime_before_2000": F.col("datetime") < F.lit(dt.datetime(2000, 1, 1)).cast("timestamp_ntz"),
+        "datetime_before_2000": F.col("datetime") < ntz(dt.datetime(2000, 1, 1)),
         "missing_dimension": blank,
         "negative_price": F.col("item_price") < 0,
         "null_datetime": F.col("datetime").isNull(),

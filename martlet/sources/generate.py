@@ -46,8 +46,9 @@ def with_random_decimal(df: DataFrame, name: str, span: int, offset: int = 1, *,
 
 def with_random_timestamp(df: DataFrame, name: str, days: int = 365, *, as_of=None,
                           key: str = "key", seed=0) -> DataFrame:
-    anchor = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else \
-        F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    from martlet.operators.common import ntz
+
+    anchor = ntz(as_of if as_of is not None else dt.datetime.now().replace(microsecond=0))
     back = F.make_dt_interval(F.rint(uniform(seed, name, key) * days).cast("int"))
     return df.withColumn(name, anchor - back)
 

@@ -48,3 +48,22 @@ def test_mart_month_filter_prunes_partitions(spark, sf001):
         "datetime", dt.datetime(2025, 1, 5), dt.datetime(2025, 2, 1))])
     text = plan(rows)
     assert "PartitionFilters: [isnotnull(month" in text
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from martlet.operators import quality
+    from martlet.plans import landing
+
+    jobs = (explore.run_drill_to_detail, explore.run_filter_rows, timeseries.run_kpi_big_number_trend,
+            timeseries.run_late_arrival_report, quality.run_data_quality_profile,
+            customers.run_customer_rfm_scores, landing.run_reconcile_batches_to_landing)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [sorted(map(str, job(spark, sf001).collect())) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = [sorted(map(str, job(spark, sf001).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for job, a, b in zip(jobs, utc, other):
+        assert a == b, job.__name__
