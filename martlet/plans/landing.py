@@ -155,15 +155,18 @@ class LandingStore:
 
     # --- current state: row-id range buckets, one folder per bucket and version ---------------
 
-    def _manifest(self) -> dict:
-        """``{bucket: folder}`` of the newest state version (one small row per bucket)."""
+    def _latest(self):
+        """``(seq, {bucket: folder})`` of the newest state version, or ``(None, {})``."""
         log = self.read("state_log")
         if log is None:
-            return {}
+            return None, {}
         latest = log.agg(F.max("seq")).first()[0]
-        return {r["bucket"]: r["folder"] for r in
-                log.filter((F.col("seq") == latest) & F.col("bucket").isNotNull())
-                .select("bucket", "folder").collect()}
+        return latest, {r["bucket"]: r["folder"] for r in
+                        log.filter((F.col("seq") == latest) & F.col("bucket").isNotNull())
+                        .select("bucket", "folder").collect()}
+
+    def _manifest(self) -> dict:
+        return self._latest()[1]
 
     def _read_folders(self, folders) -> DataFrame:
         schema = STATE_ROWS
@@ -171,36 +174,36 @@ class LandingStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def state(self, buckets=None) -> DataFrame | None:
+    def state(self, buckets=None, latest=None) -> DataFrame | None:
         """Winning change per row id (deletes included), optionally only some buckets."""
-        manifest = self._manifest()
-        if not manifest and self.read("state_log") is None:
+        seq, manifest = latest if latest is not None else self._latest()
+        if seq is None:
             return None
         if buckets is not None:
             manifest = {b: f for b, f in manifest.items() if b in set(buckets)}
         return self._read_folders(sorted(manifest.values()))
 
-    def publish_state(self, rows: DataFrame, touched) -> DataFrame:
+    def publish_state(self, rows: DataFrame, touched, latest=None) -> DataFrame:
         """Write the new content of the ``touched`` buckets, then list a new version.
 
         Untouched buckets keep their folders; the version becomes visible only
         when its manifest rows are appended, after the data is written.
         """
+        seq, previous = latest if latest is not None else self._latest()
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         folder = self._p(f"state/{version}")
         rows.withColumn("bucket", bucket_of("row_id", self.bucket_width)) \
             .write.partitionBy("bucket").parquet(folder)
-        manifest = {b: f for b, f in self._manifest().items() if b not in set(touched)}
+        manifest = {b: f for b, f in previous.items() if b not in set(touched)}
         for b in touched:
             path = os.path.join(folder, f"bucket={b}")
             if self._path_exists(path):
                 manifest[b] = path
-        log = self.read("state_log")
-        seq = 0 if log is None else (log.agg(F.max("seq")).first()[0] + 1)
+        seq = 0 if seq is None else seq + 1
         entries = [(seq, b, f) for b, f in sorted(manifest.items())] or [(seq, None, None)]
         self.append(self.spark.createDataFrame(entries, "seq bigint, bucket bigint, folder string")
                     .coalesce(1), "state_log")
-        return self.state()
+        return self._read_folders(sorted(manifest.values()))
 
 
 STATE_ROWS = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("op", T.StringType()),
@@ -269,9 +272,10 @@ def merge_batches(store: LandingStore) -> DataFrame:
     pending_rows = pending.select("row_id", "op", "changed_at", *GEO_COLUMNS)
     # the buckets a merge touches: at most one row per bucket reaches the driver
     touched = [r[0] for r in pending_rows.select(bucket_of("row_id", store.bucket_width)).distinct().collect()]
-    previous = store.state(touched)
+    latest = store._latest()
+    previous = store.state(touched, latest)
     combined = pending_rows if previous is None else previous.unionByName(pending_rows)
-    state = store.publish_state(latest_per_row(combined), touched)
+    state = store.publish_state(latest_per_row(combined), touched, latest)
     store.log_batches(pending.select("batch_id"), "merged")
     return visible(state)
 
