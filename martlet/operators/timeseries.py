@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.grains import as_date, bucket_start, check_grain, next_bucket, period
-from martlet.functions.metrics import line_revenue, revenue_double
+from martlet.functions.grains import as_date, bucket_start, check_grain, period
+from martlet.functions.metrics import line_revenue
 from martlet.operators.common import DEFAULT_RANGE, in_range, ntz, sales_geo
 from martlet.operators.explore import compare
 from martlet.schemas import MONEY

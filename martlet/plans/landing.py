@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.functions import parsing as P
-from martlet.schemas import CHANGES, CURRENT_STATE, GEO_COLUMNS, LANDING, TEXT_COLUMNS
+from martlet.schemas import CHANGES, CURRENT_STATE, GEO_COLUMNS, TEXT_COLUMNS
 from martlet.sources.files import read_table
 
 CHANGE_KEY = ["row_id", "op", "changed_at"]

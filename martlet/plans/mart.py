@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from martlet.functions.grains import add_months, as_date, month
 from martlet.operators.common import ntz
-from martlet.schemas import MART, MAX_TEXT, PRICE, RAW_COLUMNS, RAW_SALES, TEXT_COLUMNS
+from martlet.schemas import MART, MAX_TEXT, RAW_COLUMNS, RAW_SALES
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
