@@ -90,3 +90,15 @@ def run_nightly_refresh_and_alerts(spark: SparkSession, root: str,
     return nightly_run(read_table(spark, root, "sales_landing"), read_table(spark, root, "load_batches"),
                        read_table(spark, root, "alert_rules"), work_dir(spark, "nightly"),
                        f"mart_{uuid.uuid4().hex[:10]}", as_of)
+
+
+# --- reference SQL (DuckDB dialect): the sales_geo rules over the merged current state ----------
+
+def _nightly_sql() -> str:
+    from martlet.plans.alerts import rule_results_sql
+    from martlet.plans.landing import CURRENT_STATE_SQL
+
+    return rule_results_sql(geo=f"({CURRENT_STATE_SQL})", flat=None, only_geo=True)
+
+
+NIGHTLY_ALERTS_SQL = _nightly_sql()
