@@ -120,19 +120,23 @@ def revealing_terms(texts: DataFrame, near: int = NEAR, least: int = LEAST_SURRO
     # surroundings are made distinct first, which spreads a hot entity and counts copies once
     often = pairs.select("entity", "term", "surroundings").distinct().groupBy("entity", "term").agg(
         F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least).select("entity", "term")
-    often = write_and_reread(often, "weighed-terms")
-    in_texts = texts.select(_text_key(F.col("text")).alias("key"), F.explode(terms_of(F.col("text"))).alias("term"))
-    in_texts = write_and_reread(in_texts.join(often.select("term").distinct(), "term"), "term-places")
-
     n_texts = F.lit(float(texts.count()))
-    with_term = in_texts.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     with_entity = found.select("key", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    together = pairs.select("key", "entity", "term").distinct().join(often, ["entity", "term"]).groupBy(
-        "entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    weighed = together.join(with_term, "term").join(with_entity, "entity")
-    content = F.log2(n_texts / F.col("n_entity"))
-    shared = F.log2(F.col("n_both") * n_texts / (F.col("n_entity") * F.col("n_term")))
-    risky = weighed.filter((content > 0) & (shared > most_disclosed * content)).select("term").distinct()
+    near_any = pairs.select("key", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
+    weighed = pairs.select("key", "entity", "term").distinct().join(often, ["entity", "term"]).groupBy(
+        "entity", "term").agg(F.count(F.lit(1)).alias("n_both")).join(with_entity, "entity").join(near_any, "term")
+
+    def discloses(n_term: str) -> Column:
+        content = F.log2(n_texts / F.col("n_entity"))
+        shared = F.log2(F.col("n_both") * n_texts / (F.col("n_entity") * F.col(n_term)))
+        return (content > 0) & (shared > most_disclosed * content)
+
+    # a term is in at least as many texts as it is near entities, so this first cut loses none
+    weighed = write_and_reread(weighed.filter(discloses("n_near")), "weighed-terms")
+    in_texts = texts.select(_text_key(F.col("text")).alias("key"), F.explode(terms_of(F.col("text"))).alias("term"))
+    in_texts = write_and_reread(in_texts.join(weighed.select("term").distinct(), "term"), "term-places")
+    with_term = in_texts.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    risky = weighed.join(with_term, "term").filter(discloses("n_term")).select("term").distinct()
     return in_texts.join(risky, "term").select("key", "term").distinct()
 
 

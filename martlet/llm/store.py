@@ -48,7 +48,7 @@ def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``max_bytes`` in each; a row stays whole."""
     for batch in batches:
         if not batch.num_rows:
