@@ -133,11 +133,13 @@ def revealing_terms(texts: DataFrame, near: int = NEAR, least: int = LEAST_SURRO
 
     # a term is in at least as many texts as it is near entities, so this first cut loses none
     weighed = write_and_reread(weighed.filter(discloses("n_near")), "weighed-terms")
-    in_texts = texts.select(_text_key(F.col("text")).alias("key"), F.explode(terms_of(F.col("text"))).alias("term"))
-    in_texts = write_and_reread(in_texts.join(weighed.select("term").distinct(), "term"), "term-places")
-    with_term = in_texts.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    # counted per term before the join: only the counts of weighed terms are looked up, not their places
+    with_term = texts.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_term"))
     risky = weighed.join(with_term, "term").filter(discloses("n_term")).select("term").distinct()
-    return in_texts.join(risky, "term").select("key", "term").distinct()
+    risky = write_and_reread(risky, "revealing-words")
+    in_texts = texts.select(_text_key(F.col("text")).alias("key"), F.explode(terms_of(F.col("text"))).alias("term"))
+    return in_texts.join(risky, "term").distinct()
 
 
 def with_spans(df: DataFrame) -> DataFrame:
