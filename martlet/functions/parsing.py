@@ -19,10 +19,18 @@ COUNT = r"^([+-]?\d+)(\.0+)?$"
 PRICE_TEXT = r"^[+-]?\d+([.,]\d{1,2})?$"
 
 
+WHITE_SPACE = " \t\n\v\f\r\u00a0"
+
+
+def trimmed(text: Column) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def clean_text(col: str | Column) -> Column:
     """Trimmed text, with an empty result as NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
+    t = trimmed(c)
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 

@@ -64,32 +64,33 @@ def pair_affinity(df: DataFrame, min_support: int = 5) -> DataFrame:
         .alias("lift"))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component (iterative min-label propagation).
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node with the smallest node of its component.
 
-    Each round sends labels across edges and keeps the minimum per node; the
-    labels are written every round so the lineage stays one round deep.
-    Stops when a round changes no label.
+    Each round takes the smallest label among a node and its neighbours, then
+    replaces it by that label's own label, so rounds grow with the logarithm of a
+    chain's length.  The labels are written every round, which keeps the lineage
+    one round deep; the rounds end when none changes a label.
     """
     und = materialize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
                       .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
                       .distinct(), "edges")
     labels = materialize(und.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label"))
                          .withColumnRenamed("u", "node"), "labels")
-    for _ in range(max_iterations):
+    while True:
         sent = und.join(labels.withColumnRenamed("node", "u"), "u").select(
             F.col("v").alias("node"), "label")
-        new = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
-        new = materialize(new, "labels")
+        # a smaller label is also told to the node that the old label names
+        told = sent.join(labels.withColumnRenamed("label", "old"), "node").select(
+            F.col("old").alias("node"), "label")
+        new = labels.unionByName(sent).unionByName(told).groupBy("node").agg(F.min("label").alias("label"))
+        jump = new.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new = materialize(new.join(jump, "label").select("node", F.least("label", "next").alias("label")), "labels")
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
+            return labels
 
 
 def cobuy_components(df: DataFrame, min_shared: int = 5) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.functions.parsing import trimmed
 from martlet.operators.common import ntz, sales_flat, sales_geo, smallest_by_count, utc_wall_clock
 from martlet.schemas import RAW_COLUMNS, TEXT_COLUMNS
 
@@ -26,7 +27,7 @@ RULES = (  # rule names in alphabetical order, as reported
 def _rule_conditions():
     blank = None
     for c in TEXT_COLUMNS:
-        cond = F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        cond = F.col(c).isNull() | (trimmed(F.col(c)) == "")
         blank = cond if blank is None else blank | cond
     return {
         "datetime_after_load": F.col("datetime") > utc_wall_clock("loaded_at"),
@@ -97,9 +98,9 @@ def profile(df: DataFrame) -> DataFrame:
         F.sum("n").alias("total_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.count("value").alias("distinct_count"),
-        F.coalesce(F.sum(F.when(is_string & (F.trim(F.col("value")) == ""), F.col("n"))), F.lit(0))
+        F.coalesce(F.sum(F.when(is_string & (trimmed(F.col("value")) == ""), F.col("n"))), F.lit(0))
         .alias("blank_count"),
-        F.coalesce(F.sum(F.when(is_string & (F.col("value") != F.trim(F.col("value"))), F.col("n"))),
+        F.coalesce(F.sum(F.when(is_string & (F.col("value") != trimmed(F.col("value"))), F.col("n"))),
                    F.lit(0)).alias("untrimmed_count"))
     ranges = df.agg(*[F.min(c).alias(f"min_{c}") for c in columns],
                     *[F.max(c).alias(f"max_{c}") for c in columns])

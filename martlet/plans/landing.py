@@ -22,18 +22,11 @@ from pyspark.sql import types as T
 
 from martlet.functions import parsing as P
 from martlet.schemas import CHANGES, CURRENT_STATE, GEO_COLUMNS, TEXT_COLUMNS
+from martlet.session import materialize
 from martlet.sources.files import read_table
 
 CHANGE_KEY = ["row_id", "op", "changed_at"]
 OPS = ("I", "U", "D")
-OP_RANK = {"I": 1, "U": 2, "D": 3}
-
-
-def change_month():
-    """First day of the UTC month of ``changed_at``: the partition key of the change table."""
-    from martlet.operators.common import utc_wall_clock
-
-    return F.trunc(F.to_date(utc_wall_clock("changed_at")), "month")
 
 
 def usable_batches(batches: DataFrame) -> DataFrame:
@@ -46,6 +39,7 @@ def first_delivery(landing: DataFrame) -> DataFrame:
     A grouped ``min`` over a struct led by ``batch_id``, so it combines
     map-side and a much-redelivered change costs one row per task.
     """
+    landing = landing.withColumn("op", P.clean_text("op"))  # "I" and "I " are one operation
     fields = [c for c in landing.columns if c not in CHANGE_KEY]
     first = landing.groupBy(*CHANGE_KEY).agg(F.min(F.struct(*fields)).alias("_first"))
     return first.select(*CHANGE_KEY, *[F.col(f"_first.{c}").alias(c) for c in fields])
@@ -95,8 +89,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
 class LandingStore:
     """Where ingestion and merging keep their tables and logs.
 
-    ``changes`` and ``quarantine`` are append-only Parquet tables,
-    ``ingested`` and ``merged`` log batch ids already processed.  The current
+    ``deliveries`` holds the first delivery of every change, valid or not, by
+    row-id bucket; a copy from a smaller batch that arrives later is appended and
+    takes its place.  ``quarantine`` lists rejected rows with their reasons, and
+    ``merged`` the ingest runs folded into the state, with their batches.  The current
     state is kept in row-id range buckets of ``bucket_width`` ids; each merge
     writes only the buckets its changes touch under ``state/<version>`` and
     appends the new ``{bucket: folder}`` manifest to ``state_log``.
@@ -124,34 +120,23 @@ class LandingStore:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self._p(name))
 
-    def logged_batches(self, name: str) -> DataFrame:
-        log = self.read(name)
-        if log is None:
-            return self.spark.createDataFrame([], "batch_id bigint")
-        return log.select("batch_id")
-
-    def log_batches(self, ids: DataFrame, name: str) -> None:
-        self.append(ids.select("batch_id").distinct()
-                    .withColumn("logged_at", F.current_timestamp()), name)
-
-    def changes(self) -> DataFrame:
-        """Accepted changes (partitioned on disk by the UTC month of ``changed_at``)."""
-        df = self.read("changes")
-        if df is None:
-            return self.spark.createDataFrame([], CHANGES)
-        return df.select(*[f.name for f in CHANGES.fields])
-
-    def changes_between(self, first, last) -> DataFrame:
-        """Accepted changes whose change month lies in ``[first, last]`` (partitions pruned)."""
-        df = self.read("changes")
-        if df is None or first is None:
-            return self.spark.createDataFrame([], CHANGES)
-        kept = df.filter((F.col("change_month") >= F.lit(first)) & (F.col("change_month") <= F.lit(last)))
-        return kept.select(*[f.name for f in CHANGES.fields])
-
-    def append_changes(self, df: DataFrame) -> None:
-        df.withColumn("change_month", change_month()).write.mode("append") \
-            .partitionBy("change_month").parquet(self._p("changes"))
+    def deliveries(self, buckets=None) -> DataFrame:
+        """Every delivery kept so far, optionally only those of some buckets (partitions pruned)."""
+        if not self._exists("deliveries"):
+            return self.spark.createDataFrame([], DELIVERIES)
+        rows = self.spark.read.schema(DELIVERIES).parquet(self._p("deliveries"))
+        return rows if buckets is None else rows.filter(F.col("bucket").isin(buckets) | F.col("bucket").isNull())
+
+    def changes(self, buckets=None) -> DataFrame:
+        """Accepted changes: those whose copy with the smallest batch id is valid."""
+        fields = [f.name for f in CHANGES.fields if f.name not in CHANGE_KEY]
+        first = self.deliveries(buckets).groupBy(*CHANGE_KEY).agg(
+            F.min_by(F.struct(*fields, "valid"), "batch_id").alias("_first"))
+        return first.filter("_first.valid").select(*CHANGE_KEY, "_first.*").select(*[f.name for f in CHANGES.fields])
+
+    def merged_runs(self) -> DataFrame:
+        log = self.read("merged")
+        return self.spark.createDataFrame([], "run string") if log is None else log.select("run").distinct()
 
     # --- current state: row-id range buckets, one folder per bucket and version ---------------
 
@@ -192,7 +177,7 @@ class LandingStore:
         seq, previous = latest if latest is not None else self._latest()
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         folder = self._p(f"state/{version}")
-        rows.withColumn("bucket", bucket_of("row_id", self.bucket_width)) \
+        rows.withColumn("bucket", bucket_of("row_id", self.bucket_width)).hint("rebalance", F.col("bucket")) \
             .write.partitionBy("bucket").parquet(folder)
         manifest = {b: f for b, f in previous.items() if b not in set(touched)}
         for b in touched:
@@ -211,29 +196,33 @@ STATE_ROWS = T.StructType([T.StructField("row_id", T.LongType()), T.StructField(
                           + [CHANGES[c] for c in GEO_COLUMNS])
 
 
+DELIVERIES = T.StructType([*CHANGES.fields, T.StructField("valid", T.BooleanType()),
+                           T.StructField("run", T.StringType()), T.StructField("bucket", T.LongType())])
+
+
 def bucket_of(col: str, width: int):
     return F.floor(F.col(col) / F.lit(width)).cast("bigint")
 
 
 def ingest_batches(landing: DataFrame, batches: DataFrame, store: LandingStore) -> DataFrame:
-    """Ingest the batches not ingested before; returns all accepted changes so far.
+    """Ingest landed rows; returns all accepted changes so far.
 
-    A change already accepted from an earlier batch is not added again.  The
-    batch log is written after the change and quarantine tables, so a run
-    stopped part way repeats only its own unlogged batches; their changes
-    are then recognised by key and skipped.
+    Repeats are recognised by their change key, never by batch id: a delivery is
+    kept if its change is new or was known only from a larger batch id.  Batches
+    can so arrive in parts, in any order and again after a stop.
     """
-    fresh = landing.join(store.logged_batches("ingested"), "batch_id", "left_anti")
-    parsed = ingest(fresh, batches).persist()
+    parsed = ingest(landing, batches).withColumn("bucket", bucket_of("row_id", store.bucket_width)).persist()
     try:
-        # a redelivered change keeps its change time, so only that month range can hold it
-        span = parsed.agg(F.min(change_month()), F.max(change_month())).first()
-        known = store.changes_between(span[0], span[1]).select(*CHANGE_KEY)
-        new_ok = accepted(parsed).join(known, CHANGE_KEY, "left_anti")
-        store.append_changes(new_ok)
-        store.append(rejected(parsed), "quarantine")
-        done = fresh.join(usable_batches(batches), "batch_id", "left_semi").select("batch_id")
-        store.log_batches(done, "ingested")
+        touched = [r[0] for r in parsed.select("bucket").distinct().collect() if r[0] is not None]
+        known = store.deliveries(touched).groupBy(*[F.col(c).alias(f"_{c}") for c in CHANGE_KEY]).agg(
+            F.min("batch_id").alias("_known"))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CHANGE_KEY]
+        new = parsed.join(known, same, "left").filter("_known IS NULL OR batch_id < _known").select(*parsed.columns)
+        new = materialize(new, "new-deliveries")
+        store.append(rejected(new), "quarantine")
+        new.select(*[f.name for f in CHANGES.fields], (F.size("reasons") == 0).alias("valid"),
+                   F.lit(uuid.uuid4().hex).alias("run"), "bucket").hint("rebalance", F.col("bucket")) \
+            .write.mode("append").partitionBy("bucket").parquet(store._p("deliveries"))
     finally:
         parsed.unpersist()
     return store.changes()
@@ -258,25 +247,18 @@ def visible(state: DataFrame) -> DataFrame:
 
 
 def merge_batches(store: LandingStore) -> DataFrame:
-    """Fold accepted changes of batches not merged yet into the stored state.
+    """Bring the stored state up to date with all ingest runs not merged yet; returns the visible state.
 
-    The state keeps the winning change of every row id, deletes included, so
-    merging is an associative "latest wins" and a batch merged twice changes
-    nothing.  Only the row-id buckets the pending changes fall into are read
-    and rewritten.  Returns the visible current state.
+    Only the row-id buckets that these runs touch are rebuilt, each from its own
+    deliveries, so the result is that of a single run over all of them.
     """
-    # batch ids ingested but not merged yet: a short list per run
-    waiting = [r[0] for r in store.logged_batches("ingested")
-               .join(store.logged_batches("merged"), "batch_id", "left_anti").distinct().collect()]
-    pending = store.changes().filter(F.col("batch_id").isin(waiting))
-    pending_rows = pending.select("row_id", "op", "changed_at", *GEO_COLUMNS)
+    pending = store.deliveries().join(store.merged_runs(), "run", "left_anti").select("run", "batch_id", "bucket")
+    pending = materialize(pending.distinct(), "pending")
     # the buckets a merge touches: at most one row per bucket reaches the driver
-    touched = [r[0] for r in pending_rows.select(bucket_of("row_id", store.bucket_width)).distinct().collect()]
-    latest = store._latest()
-    previous = store.state(touched, latest)
-    combined = pending_rows if previous is None else previous.unionByName(pending_rows)
-    state = store.publish_state(latest_per_row(combined), touched, latest)
-    store.log_batches(pending.select("batch_id"), "merged")
+    touched = [r[0] for r in pending.select("bucket").distinct().collect()]
+    state = store.publish_state(latest_per_row(store.changes(touched).filter(
+        bucket_of("row_id", store.bucket_width).isin(touched))), touched, store._latest())
+    store.append(pending.select("run", "batch_id").distinct().withColumn("merged_at", F.current_timestamp()), "merged")
     return visible(state)
 
 

@@ -25,14 +25,18 @@ STAGES = ("ingest", "merge", "refresh_mart", "alerts")
 
 
 class StageLog:
+    """The stages of the present run that have finished; a run ends with its last stage."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def done(self) -> set:
-        try:
-            return {r[0] for r in self.spark.read.parquet(self.path).select("stage").collect()}
-        except Exception:  # no stage finished yet: the log does not exist
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return set()
+        stages = [r[0] for r in self.spark.read.parquet(self.path).orderBy("finished_at").select("stage").collect()]
+        ended = [i for i, stage in enumerate(stages) if stage == STAGES[-1]]
+        return set(stages[ended[-1] + 1:] if ended else stages)
 
     def mark(self, stage: str) -> None:
         self.spark.createDataFrame([(stage, dt.datetime.now(dt.timezone.utc))],

@@ -136,3 +136,29 @@ def test_merge_rewrites_only_touched_buckets(spark):
     assert [b for b in after if after[b] != before[b]] == [0]
     assert {r.row_id: str(r.item_price) for r in state.collect()}[5] == "9.00"
     assert state.count() == 39
+
+
+def _changes(spark, rows):
+    """Landed inserts of one source row each, from (row_id, op, batch_id, price)."""
+    import datetime as dt
+
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    data = [(r, op, at, b, "2025-01-01 10:00:00", "a", "b", "p", "c", "x", "y", "1", price) for r, op, b, price in rows]
+    return spark.createDataFrame(data, "row_id long, op string, changed_at timestamp, batch_id long, datetime string, "
+                                 "category_1 string, category_2 string, product string, customer string, city string, "
+                                 "region string, item_cnt string, item_price string")
+
+
+def test_any_order_and_split_of_deliveries_equals_one_run(spark, tmp_path):
+    rows = [(1, "I", 1, "1.00"), (2, "I", 1, "\t5.00"), (3, "I", 1, "bad"), (3, "I", 2, "3.00"),
+            (4, "I ", 2, "2.00"), (4, "I", 1, "1.00")]
+    batches = spark.createDataFrame([(1, "complete"), (2, "complete")], "batch_id long, status string")
+    want = None
+    for k, order in enumerate([[range(6)], [[0], [1], [2, 3], [4], [5]], [[3], [2], [4, 5], [1, 0]], [[2], [0, 1, 3, 4, 5]]]):
+        store = L.LandingStore(spark, str(tmp_path / str(k)))
+        for part in order:
+            L.ingest_batches(_changes(spark, [rows[i] for i in part]), batches, store)
+            L.merge_batches(store)
+        got = sorted((r.row_id, str(r.item_price)) for r in L.visible(store.state()).collect())
+        want = want or got
+        assert got == want == [(1, "1.00"), (2, "5.00"), (4, "1.00")]
