@@ -26,13 +26,13 @@ from martlet.llm.tokens import encoder, tokenizer_file
 STEP = 32
 WIDTH = 32
 #: Frequent subwords with a class of their own, and groups of the others.
-SINGLE, GROUPS = 160, 64
+SINGLE, GROUPS = 96, 32
 CLASSES = SINGLE + GROUPS
 #: Training texts on which the attention weights are fitted, about, drawn by the hash of their id.
 FIT_TEXTS = 1500
 #: Most frequent words whose counts go to every task; the others are counted by a join.
 COMMON_WORDS = 1 << 17
-WINDOWS_AT_ONCE = 256
+WINDOWS_AT_ONCE = 64
 
 SCORED = "row long, doc_id long, n_tokens long, n_common long, common_score double, score double, rare array<string>"
 
@@ -55,6 +55,11 @@ def windows_of(classes: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.n
     return np.hstack([earlier, before]), np.hstack([inside, places >= 0]), places
 
 
+def times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` as one large product, which numpy would otherwise split by window."""
+    return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], weights.shape[1])
+
+
 class Attention:
     """One causal self-attention layer with a residual, over class embeddings."""
 
@@ -64,24 +69,27 @@ class Attention:
         self.p = {"embed": make(CLASSES + 1, WIDTH), "place": make(2 * STEP, WIDTH) * np.float32(0.1),
                   "q": make(WIDTH, WIDTH), "k": make(WIDTH, WIDTH), "v": make(WIDTH, WIDTH),
                   "out": make(2 * WIDTH, CLASSES + 1), "bias": np.zeros(CLASSES + 1, np.float32)}
-        self.mask = np.tril(np.ones((2 * STEP, 2 * STEP), bool))[STEP:]
+        self.hidden = np.triu(np.full((2 * STEP, 2 * STEP), -1e9, np.float32), 1)[STEP:]
 
     def forward(self, inputs: np.ndarray, known: np.ndarray) -> tuple:
         p = self.p
         x = p["embed"][inputs] + p["place"]
-        q, k, v = x[:, STEP:] @ p["q"], x @ p["k"], x @ p["v"]
+        q, k, v = times(x[:, STEP:], p["q"]), times(x, p["k"]), times(x, p["v"])
         a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5)
-        a = np.where(self.mask & (known[:, None, :] | ~self.mask.any(0)), a, np.float32(-1e9))
+        a += self.hidden  # padding and other texts are hidden too; a position always sees itself
+        a += np.where(known, np.float32(0), np.float32(-1e4))[:, None, :]
         np.exp(a - a.max(-1, keepdims=True), out=a)
         a /= a.sum(-1, keepdims=True)
         h = np.concatenate([x[:, STEP:], a @ v], axis=-1)
-        logits = h @ p["out"] + p["bias"]
+        logits = times(h, p["out"])
+        logits += p["bias"]
         logits -= logits.max(-1, keepdims=True)
         return logits, (x, q, k, v, a, h)
 
     def log_likelihood(self, inputs: np.ndarray, known: np.ndarray, targets: np.ndarray) -> np.ndarray:
         logits, _ = self.forward(inputs, known)
-        return np.take_along_axis(logits, targets[..., None], -1)[..., 0] - np.log(np.exp(logits).sum(-1))
+        own = np.take_along_axis(logits, targets[..., None], -1)[..., 0]
+        return own - np.log(np.exp(logits, out=logits).sum(-1))
 
     def gradients(self, inputs: np.ndarray, known: np.ndarray, targets: np.ndarray, weight: np.ndarray) -> dict:
         p, (logits, (x, q, k, v, a, h)) = self.p, self.forward(inputs, known)
@@ -91,7 +99,7 @@ class Attention:
         d *= weight[..., None] / max(weight.sum(), 1)
         flat = lambda m: m.reshape(-1, m.shape[-1])
         g = {"out": flat(h).T @ flat(d), "bias": flat(d).sum(0)}
-        dh = d @ p["out"].T
+        dh = times(d, p["out"].T)
         dx, mixed = np.zeros_like(x), dh[..., WIDTH:]
         dx[:, STEP:] = dh[..., :WIDTH]
         dv, da = a.transpose(0, 2, 1) @ mixed, mixed @ v.transpose(0, 2, 1)
@@ -108,8 +116,9 @@ class Attention:
             batch: int = 128, rate: float = 0.004, rounds: int = 2) -> None:
         """Adam over shuffled windows."""
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        rng, steps = np.random.default_rng(5), rounds * -(-len(inputs) // batch)
-        order = np.concatenate([rng.permutation(len(inputs)) for _ in range(rounds)]) if len(inputs) else []
+        rng = np.random.default_rng(5)
+        order = np.concatenate([rng.permutation(len(inputs)) for _ in range(rounds)])
+        steps = -(-len(order) // batch)
         for t in range(1, steps + 1):
             at = order[(t - 1) * batch:t * batch]
             for k, g in self.gradients(inputs[at], known[at], targets[at], weight[at]).items():
@@ -246,7 +255,7 @@ def score_texts(df: DataFrame, learn: Column, tokenizer: str, id_col: str = "doc
             ids, lengths = encoder(tokenizer).encode(batch.column("text"), end)
             yield pa.record_batch([
                 pa.array(row + np.arange(len(n))), batch.column("doc_id"), pa.array(n + 1), pa.array(n_common),
-                pa.array(logs), pa.array(scorer.score(ids, lengths)), pa.ListArray.from_arrays(pa.array(ends), rare)],
+                pa.array(logs.astype(float)), pa.array(scorer.score(ids, lengths)), pa.ListArray.from_arrays(pa.array(ends), rare)],
                 names=[x.split()[0] for x in SCORED.split(", ")])
             row += len(n)
 
