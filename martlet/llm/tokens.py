@@ -9,7 +9,6 @@ whole text, at a fraction of its cost.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from functools import lru_cache
@@ -31,7 +30,8 @@ PLAIN_PIECE = re.compile(f" ?[{LETTERS}]+|[{MARKS}]+|\n")
 #: Byte-level vocabularies write printable bytes as themselves and the rest from code point 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-CACHED_BYTES = 32 << 20
+#: Bytes of cached units: a worker keeps about ten times as much in all.
+CACHED_BYTES = 8 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,8 +51,7 @@ class UnitEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        spec = json.loads(self.tokenizer.to_str())
-        self.spaced = spec["normalizer"] is None
+        self.spaced = self.tokenizer.normalizer is None
         self.tokenize_piece = self.tokenizer.model.tokenize
         self.marks = lru_cache(maxsize=4096)(lambda piece: self._piece(piece))
         self.byte_lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
