@@ -85,7 +85,7 @@ def _encoded(df: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Every document's ids, and their place in its queue among the documents of the same task."""
     def encode(batches):
         enc, part, reached = encoder(tokenizer), TaskContext.get().partitionId(), {}
-        for batch in slices(batches, max_bytes=1 << 20):
+        for batch in slices(batches, max_bytes=2 << 20):
             ids, lengths = enc.encode(batch.column("text"), end_id)
             small = np.uint16 if len(enc.byte_lengths) <= 1 << 16 else np.uint32
             ends, at = np.cumsum(lengths), []

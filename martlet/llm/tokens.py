@@ -31,7 +31,7 @@ PLAIN_PIECE = re.compile(f" ?[{LETTERS}]+|[{MARKS}]+|\n")
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 #: Bytes of cached units: a worker keeps about ten times as much in all.
-CACHED_BYTES = 8 << 20
+CACHED_BYTES = 16 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -129,6 +129,8 @@ class UnitEncoder:
 
     def _encode_unit(self, unit: str) -> list[int]:
         """Ids of one unit; the pieces of plain words go straight to the library's BPE model."""
+        if unit.isascii() and unit.removeprefix(" ").isalpha():
+            return self._piece(unit)
         if not PLAIN_UNIT.fullmatch(unit):
             return self.tokenizer.encode(unit, add_special_tokens=False).ids
         ids = []
@@ -141,4 +143,6 @@ class UnitEncoder:
             piece = piece.strip().lower()
         if not piece.isascii():
             piece = piece.encode().decode("latin-1")
-        return [t.id for t in self.tokenize_piece(piece.translate(BYTE_CHARS))] if piece else []
+        if not (piece.isascii() and piece.isalpha()):
+            piece = piece.translate(BYTE_CHARS)
+        return [t.id for t in self.tokenize_piece(piece)] if piece else []
