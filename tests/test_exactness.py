@@ -8,6 +8,7 @@ from martlet.functions.filters import Filter, filter_rows
 from martlet.operators.approx import read_with_identity
 from martlet.operators.baskets import connected_components
 from martlet.operators.olap import pareto_abc
+from martlet.plans.reports import read_report, write_report
 
 
 def test_a_chain_of_500_links_is_one_component(spark):
@@ -34,3 +35,11 @@ def test_equal_file_names_in_two_partitions_are_two_files(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.range(2).withColumn("m", F.col("id")).coalesce(1).write.partitionBy("m").parquet(path)
     assert read_with_identity(spark, path).select("_file", "_row").distinct().count() == 2
+
+
+def test_report_labels_read_back_unchanged(spark, tmp_path):
+    labels = ["Central ", " Central", "Central", "two\nlines", 'a "quoted", label', "back\\slash", "", None]
+    df = spark.createDataFrame([(label, i) for i, label in enumerate(labels)], "region string, n long")
+    write_report(df, str(tmp_path / "report"))
+    found = read_report(spark, str(tmp_path / "report"), df.schema)
+    assert {r.n: r.region for r in found.collect()} == dict(enumerate(labels))
