@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from martlet.functions.filters import Filter, filter_rows
 from martlet.operators.approx import read_with_identity
 from martlet.operators.baskets import connected_components
+from martlet.operators.explore import Chart, drill_by
 from martlet.operators.olap import pareto_abc
 from martlet.plans.reports import read_report, write_report
 
@@ -43,3 +44,15 @@ def test_report_labels_read_back_unchanged(spark, tmp_path):
     write_report(df, str(tmp_path / "report"))
     found = read_report(spark, str(tmp_path / "report"), df.schema)
     assert {r.n: r.region for r in found.collect()} == dict(enumerate(labels))
+
+
+def test_drills_read_only_the_months_of_their_cell(spark, tmp_path):
+    days = spark.range(120).select(F.expr("timestamp '2025-01-01' + make_interval(0, 0, 0, id)").alias("datetime"),
+                                   F.lit("Central").alias("region"))
+    by_month = days.withColumn("month", F.trunc("datetime", "month"))
+    by_month.write.partitionBy("month").parquet(str(tmp_path / "mart"))
+    chart = Chart(("region",), ("n_rows",), time_grain="month")
+    found = drill_by(spark.read.parquet(str(tmp_path / "mart")), chart, {"period": "2025-02-01"}, "region")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "month" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert [tuple(r) for r in found.collect()] == [("Central", 28)]
