@@ -21,9 +21,10 @@ from martlet.llm.store import read_columns, write_and_reread
 def _without(docs: DataFrame, find) -> DataFrame:
     """``docs`` without the rows that ``find`` lists, given the table with row numbers as doc_id.
 
-    ``docs`` is a stored table, whose row numbers are the same at every read.
+    The numbers are stored: made anew at each read, they would follow how the files
+    are split, which changes with the executors at hand.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = write_and_reread(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
     gone = write_and_reread(find(numbered.select(F.col("_row").alias("doc_id"), "text")), "dropped-rows")
     return numbered.join(gone.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
