@@ -105,6 +105,9 @@ def _text_key(text: Column) -> Column:
 def revealing_terms(texts: DataFrame, near: int = NEAR, least: int = LEAST_SURROUNDINGS,
                     most_disclosed: float = MOST_DISCLOSED) -> DataFrame:
     """(key, term): the texts of ``texts`` (column text) with terms that disclose a protected entity."""
+    # copies count once everywhere, or a text copied often would hide what it reveals
+    texts = write_and_reread(texts.select(_text_key(F.col("text")).alias("key"), "text").dropDuplicates(["key"]),
+                             "distinct-texts")
     side = lambda start, length: F.substring(F.col("text"), start, length)
     around = lambda s: F.struct(
         s["value"].alias("entity"),
@@ -112,7 +115,7 @@ def revealing_terms(texts: DataFrame, near: int = NEAR, least: int = LEAST_SURRO
         side(s["end"] + 1, F.lit(near)).alias("after"))
     terms_of = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
     found = entity_spans(texts).filter(F.size("spans") > 0).select(
-        _text_key(F.col("text")).alias("key"), F.inline(F.transform("spans", around)))
+        "key", F.inline(F.transform("spans", around)))
     found = write_and_reread(found.distinct(), "entities")
 
     pairs = found.select("key", "entity", F.xxhash64("before", "after").alias("surroundings"),
@@ -138,8 +141,8 @@ def revealing_terms(texts: DataFrame, near: int = NEAR, least: int = LEAST_SURRO
         F.count(F.lit(1)).alias("n_term"))
     risky = weighed.join(with_term, "term").filter(discloses("n_term")).select("term").distinct()
     risky = write_and_reread(risky, "revealing-words")
-    in_texts = texts.select(_text_key(F.col("text")).alias("key"), F.explode(terms_of(F.col("text"))).alias("term"))
-    return in_texts.join(risky, "term").distinct()
+    in_texts = texts.select("key", F.explode(terms_of(F.col("text"))).alias("term"))
+    return in_texts.join(risky, "term")
 
 
 def with_spans(df: DataFrame) -> DataFrame:

@@ -132,6 +132,16 @@ def test_terms_that_reveal_an_entity(spark):
     assert {s.value for r in found for s in r.spans if s.kind == "term"} == {"zorblax"}
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    """The same made-up nickname, with one of its texts copied a thousand times."""
+    rows = [(i, f"text{i} word{i} zorblax mail{i} z@example.org after{i}") for i in range(4)]
+    rows += [(i, f"plain text number {i} with after and mail") for i in range(10, 60)] + [(99, "zorblax alone")]
+    rows += [(1000 + i, rows[0][1]) for i in range(1000)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    named = {r.doc_id for r in found if "zorblax" in [s.value for s in r.spans]}
+    assert named == {0, 1, 2, 3, 99, *range(1000, 2000)}
+
+
 def test_archives_and_salvage(spark):
     pages = spark.createDataFrame([(1, "u1", "same"), (2, "u 2", "same"), (3, None, None), (4, "u4", "é" * 500)],
                                   "page_id int, url string, html string")
