@@ -1,11 +1,11 @@
 """Finding personal data, and the terms that give it away.
 
 Mail addresses, IP addresses, card and phone numbers are found by pattern and
-check.  Their values are the protected entities.  A term that stands near the same
-entity in different surroundings is then weighed over the whole corpus: the
-share of the entity's information that the term reveals is their pointwise mutual
-information over the entity's own information content.  Terms above the
-disclosure threshold are protected as well, wherever they occur.
+check.  Their values are the protected entities.  Every other term of a text that
+names an entity is then weighed over the whole corpus: the share of the entity's
+information that the term reveals is their smoothed pointwise mutual information
+over the entity's own information content.  Terms above the disclosure threshold
+are protected as well, wherever they occur.
 
 Everything here is DataFrame operations; no text leaves the JVM.
 """
@@ -28,10 +28,8 @@ PATTERNS = {
 #: What a pattern's match cannot do without; texts that lack it are not searched.
 NEEDED = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 TERM = r"[\p{L}\p{N}][\p{L}\p{N}'-]*+"
-#: Characters on each side of an entity in which terms are weighed.
-NEAR = 60
-#: Different surroundings in which a term must stand near an entity.  Copies of a text count once.
-LEAST_SURROUNDINGS = 3
+#: Texts without any tie to an entity that are added to those of each term, so that one shared text proves less than many.
+PRIOR_TEXTS = 1.0
 #: Share of an entity's information content that a term may reveal.
 MOST_DISCLOSED = 0.8
 
@@ -102,45 +100,48 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
 
 
-def revealing_terms(texts: DataFrame, near: int = NEAR, least: int = LEAST_SURROUNDINGS,
-                    most_disclosed: float = MOST_DISCLOSED) -> DataFrame:
+def _replaced(text: Column, spans: Column, label) -> Column:
+    """``text`` with each of ``spans`` replaced by ``label`` of its kind; overlapping spans give one label."""
+    def add(acc: Column, s: Column) -> Column:
+        new = F.when(s["start"] >= acc["at"], label(s["kind"])).otherwise("")
+        kept = F.substring(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
+        return F.struct(F.concat(acc["out"], kept, new).alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))
+
+    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    return F.aggregate(in_order, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), add, lambda acc: F.concat(
+        acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+
+
+def revealing_terms(texts: DataFrame, prior: float = PRIOR_TEXTS, most_disclosed: float = MOST_DISCLOSED) -> DataFrame:
     """(key, term): the texts of ``texts`` (column text) with terms that disclose a protected entity."""
+    terms_of = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
     # copies count once everywhere, or a text copied often would hide what it reveals
     texts = write_and_reread(texts.select(_text_key(F.col("text")).alias("key"), "text").dropDuplicates(["key"]),
                              "distinct-texts")
-    side = lambda start, length: F.substring(F.col("text"), start, length)
-    around = lambda s: F.struct(
-        s["value"].alias("entity"),
-        side(F.greatest(s["start"] - near, F.lit(0)) + 1, F.least(s["start"], F.lit(near))).alias("before"),
-        side(s["end"] + 1, F.lit(near)).alias("after"))
-    terms_of = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
-    found = entity_spans(texts).filter(F.size("spans") > 0).select(
-        "key", F.inline(F.transform("spans", around)))
-    found = write_and_reread(found.distinct(), "entities")
-
-    pairs = found.select("key", "entity", F.xxhash64("before", "after").alias("surroundings"),
-                         F.explode(terms_of(F.concat_ws(" ", "before", "after"))).alias("term"))
-    # surroundings are made distinct first, which spreads a hot entity and counts copies once
-    often = pairs.select("entity", "term", "surroundings").distinct().groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least).select("entity", "term")
     n_texts = F.lit(float(texts.count()))
-    with_entity = found.select("key", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    near_any = pairs.select("key", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
-    weighed = pairs.select("key", "entity", "term").distinct().join(often, ["entity", "term"]).groupBy(
-        "entity", "term").agg(F.count(F.lit(1)).alias("n_both")).join(with_entity, "entity").join(near_any, "term")
-
-    def discloses(n_term: str) -> Column:
-        content = F.log2(n_texts / F.col("n_entity"))
-        shared = F.log2(F.col("n_both") * n_texts / (F.col("n_entity") * F.col(n_term)))
-        return (content > 0) & (shared > most_disclosed * content)
-
-    # a term is in at least as many texts as it is near entities, so this first cut loses none
-    weighed = write_and_reread(weighed.filter(discloses("n_near")), "weighed-terms")
-    # counted per term before the join: only the counts of weighed terms are looked up, not their places
+    found = entity_spans(texts).filter(F.size("spans") > 0).select(
+        "key", F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("entities"),
+        terms_of(_replaced(F.col("text"), F.col("spans"), lambda kind: F.lit(" "))).alias("terms"))
+    found = write_and_reread(found, "entities")
+
+    # entities named in the same texts share the weights of all terms, so one stands for them all
+    named = found.select("key", F.explode("entities").alias("entity"))
+    alike = named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor("key.a").alias("a"),
+                                        F.bit_xor(F.xxhash64("key.b", "key.a")).alias("b"))
+    named = named.join(alike, "entity").select("key", "n_entity", "a", "b").distinct()
+
+    def discloses(n_both: str) -> Column:
+        rate = F.col("n_entity") / n_texts
+        expected = (F.col(n_both) + prior * rate) / (F.col("n_term") + prior)
+        return (rate < 1) & (F.log2(expected / rate) > -most_disclosed * F.log2(rate))
+
     with_term = texts.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("n_term"))
-    risky = weighed.join(with_term, "term").filter(discloses("n_term")).select("term").distinct()
-    risky = write_and_reread(risky, "revealing-words")
+    near = found.select("key", F.explode("terms").alias("term")).join(with_term, "term")
+    # a term is with an entity in no more texts than name the entity, so this first cut loses none
+    weighed = near.join(named, "key").filter(discloses("n_entity")).groupBy("n_entity", "a", "b", "term", "n_term").agg(
+        F.count(F.lit(1)).alias("n_both"))
+    risky = write_and_reread(weighed.filter(discloses("n_both")).select("term").distinct(), "revealing-words")
     in_texts = texts.select("key", F.explode(terms_of(F.col("text"))).alias("term"))
     return in_texts.join(risky, "term")
 
@@ -151,16 +152,14 @@ def with_spans(df: DataFrame) -> DataFrame:
     Spans of different kinds may overlap; those of kind ``term`` come last.
     """
     terms = write_and_reread(revealing_terms(df.select("text").filter(F.col("text").isNotNull())), "revealing-terms")
-    exact = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}'-])\Q"), "term", F.lit(r"\E(?![\p{L}\p{N}'-])"))
-    terms = terms.groupBy("key").agg(F.sort_array(F.collect_list(exact)).alias("terms"))
+    any_term = F.array_join(F.sort_array(F.collect_list(F.concat(F.lit(r"\Q"), "term", F.lit(r"\E")))), "|")
+    terms = terms.groupBy("key").agg(
+        F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}'-])(?:"), any_term, F.lit(r")(?![\p{L}\p{N}'-])")).alias("terms"))
     if terms.count() <= BROADCAST_ROWS:
         terms = F.broadcast(terms)
 
-    def term_spans(pattern: Column) -> Column:
-        return _located(F.col("text"), pattern, F.regexp_extract_all("text", pattern, F.lit(0)), "term")
-
     joined = entity_spans(df).withColumn("key", _text_key(F.col("text"))).join(terms, "key", "left")
-    more = F.when(F.col("terms").isNotNull(), F.sort_array(F.flatten(F.transform("terms", term_spans))))
+    more = _located(F.col("text"), F.col("terms"), F.regexp_extract_all("text", "terms", F.lit(0)), "term")
     return joined.withColumn("spans", F.concat("spans", F.coalesce(more, F.array().cast(SPAN)))).drop("key", "terms")
 
 
@@ -173,14 +172,7 @@ def redact(df: DataFrame, text_col: str = "text") -> DataFrame:
     """``df`` with every span of personal data replaced by its kind, such as [EMAIL]; other columns stay."""
     docs = with_spans(df.select(F.struct(*df.columns).alias("own"), F.col(text_col).alias("text")))
 
-    def add(acc: Column, s: Column) -> Column:
-        label = F.when(s["start"] >= acc["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        kept = F.substring(F.col("text"), acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        return F.struct(F.concat(acc["out"], kept, label).alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))
-
-    in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    clean = F.aggregate(in_order, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), add, lambda acc: F.concat(
-        acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
+    clean = _replaced(F.col("text"), F.col("spans"), lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
     clean = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
     return docs.select(*[clean.alias(c) if c == text_col else F.col("own")[c].alias(c) for c in df.columns])
 

@@ -142,6 +142,14 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     assert named == {0, 1, 2, 3, 99, *range(1000, 2000)}
 
 
+def test_terms_far_from_an_entity_named_once(spark):
+    """A made-up nickname at the other end of the only text with a made-up address."""
+    rows = [(0, f"Vexomir {PROSE * 3} w@example.org")] + [(i, f"{PROSE * 3} {i % 9}") for i in range(1, 200)]
+    rows = spark.createDataFrame([*rows, *((i, PROSE + " more" * i) for i in range(200, 240))], "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).collect()
+    assert {(r.doc_id, s.value) for r in found for s in r.spans} == {(0, "w@example.org"), (0, "Vexomir")}
+
+
 def test_archives_and_salvage(spark):
     pages = spark.createDataFrame([(1, "u1", "same"), (2, "u 2", "same"), (3, None, None), (4, "u4", "é" * 500)],
                                   "page_id int, url string, html string")
