@@ -116,8 +116,8 @@ def revealing_terms(texts: DataFrame, prior: float = PRIOR_TEXTS, most_disclosed
     """(key, term): the texts of ``texts`` (column text) with terms that disclose a protected entity."""
     terms_of = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
     # copies count once everywhere, or a text copied often would hide what it reveals
-    texts = write_and_reread(texts.select(_text_key(F.col("text")).alias("key"), "text").dropDuplicates(["key"]),
-                             "distinct-texts")
+    texts = texts.select(_text_key(F.col("text")).alias("key"), "text").dropDuplicates(["key"])
+    texts = write_and_reread(texts.withColumn("row", F.monotonically_increasing_id()), "distinct-texts")
     n_texts = F.lit(float(texts.count()))
     found = entity_spans(texts).filter(F.size("spans") > 0).select(
         "key", F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("entities"),
@@ -142,8 +142,9 @@ def revealing_terms(texts: DataFrame, prior: float = PRIOR_TEXTS, most_disclosed
     weighed = near.join(named, "key").filter(discloses("n_entity")).groupBy("n_entity", "a", "b", "term", "n_term").agg(
         F.count(F.lit(1)).alias("n_both"))
     risky = write_and_reread(weighed.filter(discloses("n_both")).select("term").distinct(), "revealing-words")
-    in_texts = texts.select("key", F.explode(terms_of(F.col("text"))).alias("term"))
-    return in_texts.join(risky, "term")
+    # row numbers in order take far less room in the shuffle than keys
+    in_texts = texts.select("row", F.explode(terms_of(F.col("text"))).alias("term")).join(risky, "term")
+    return in_texts.join(texts.select("row", "key"), "row").select("key", "term")
 
 
 def with_spans(df: DataFrame) -> DataFrame:
@@ -171,7 +172,6 @@ def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def redact(df: DataFrame, text_col: str = "text") -> DataFrame:
     """``df`` with every span of personal data replaced by its kind, such as [EMAIL]; other columns stay."""
     docs = with_spans(df.select(F.struct(*df.columns).alias("own"), F.col(text_col).alias("text")))
-
     clean = _replaced(F.col("text"), F.col("spans"), lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
     clean = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
     return docs.select(*[clean.alias(c) if c == text_col else F.col("own")[c].alias(c) for c in df.columns])
