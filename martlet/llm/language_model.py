@@ -12,6 +12,9 @@ a causal mask, many windows at a time.
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,8 +31,10 @@ WIDTH = 32
 #: Frequent subwords with a class of their own, and groups of the others.
 SINGLE, GROUPS = 96, 32
 CLASSES = SINGLE + GROUPS
-#: Training texts on which the attention weights are fitted, about, drawn by the hash of their id.
-FIT_TEXTS = 1500
+#: Shares of the training texts; after each, the weights that the partitions have fitted are averaged.
+ROUNDS = 4
+#: Partitions that add up fitted weights before the driver does.
+ADDERS = 8
 #: Most frequent words whose counts go to every task; the others are counted by a join.
 COMMON_WORDS = 1 << 17
 WINDOWS_AT_ONCE = 64
@@ -112,32 +117,61 @@ class Attention:
         np.add.at(g["embed"], inputs, dx)
         return g
 
-    def fit(self, inputs: np.ndarray, known: np.ndarray, targets: np.ndarray, weight: np.ndarray,
-            batch: int = 128, rate: float = 0.004, rounds: int = 2) -> None:
-        """Adam over shuffled windows."""
+    def fit(self, chunks: Iterator[tuple], rate: float, batch: int = 32) -> int:
+        """One pass of Adam over chunks of windows, shuffled in each; returns the number of positions."""
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        rng = np.random.default_rng(5)
-        order = np.concatenate([rng.permutation(len(inputs)) for _ in range(rounds)])
-        steps = -(-len(order) // batch)
-        for t in range(1, steps + 1):
-            at = order[(t - 1) * batch:t * batch]
-            for k, g in self.gradients(inputs[at], known[at], targets[at], weight[at]).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                now = rate * (1 - (t - 1) / steps)
-                self.p[k] -= (now * mean[k] / (1 - 0.9 ** t) / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
-
-
-def group_subwords(counts: np.ndarray, stream: np.ndarray) -> np.ndarray:
+        rng, t, seen = np.random.default_rng(5), 0, 0
+        for inputs, known, targets, weight in chunks:
+            order = rng.permutation(len(inputs))
+            seen += int(weight.sum(dtype=float))
+            for a in range(0, len(order), batch):
+                at, t = order[a:a + batch], t + 1
+                for k, g in self.gradients(inputs[at], known[at], targets[at], weight[at]).items():
+                    mean[k] += 0.1 * (g - mean[k])
+                    square[k] += 0.01 * (g * g - square[k])
+                    self.p[k] -= (rate * mean[k] / (1 - 0.9 ** t) / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
+        return seen
+
+
+def frequent_subwords(counts: np.ndarray) -> np.ndarray:
+    """The class of each frequent subword, and SINGLE for the others and the end of a text."""
+    own = np.full(len(counts) + 1, SINGLE)
+    own[np.argsort(-counts, kind="stable")[:SINGLE]] = np.arange(min(SINGLE, len(counts)))
+    return own
+
+
+def count_company(encoded: DataFrame, own: np.ndarray) -> np.ndarray:
+    """How often each subword has each frequent one among the two before and the two behind it, over all texts."""
+    width = 2 * (SINGLE + 1)
+
+    def count(batches):
+        company = np.zeros(len(own) * width, np.int32)
+        for ids, lengths in texts_of(batches):
+            stream = np.insert(ids, np.cumsum(lengths), len(own) - 1)  # two ends keep texts apart
+            for shift, side in ((1, 0), (2, 0), (-1, 1), (-2, 1)):
+                np.add.at(company, stream * width + side * (SINGLE + 1) + own[np.roll(stream, shift)], 1)
+        at = np.flatnonzero(company)
+        for a in range(0, len(at), 1 << 18):
+            part = at[a:a + (1 << 18)]
+            yield pa.record_batch([pa.array(part), pa.array(company[part].astype(np.int64))], names=["place", "n"])
+
+    found = encoded.select("ids").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    company = np.zeros(len(own) * width, np.float32)
+    company[found["place"].to_numpy()] = found["n"].to_numpy()
+    return company.reshape(len(own), width)
+
+
+def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ids, lengths) of stored texts, some at a time."""
+    for batch in slices(batches, "ids"):
+        texts = batch.column("ids").to_pylist()
+        yield np.frombuffer(b"".join(texts), "<u4").astype(np.int64), np.array([len(x) // 4 for x in texts], np.int64)
+
+
+def group_subwords(counts: np.ndarray, company: np.ndarray) -> np.ndarray:
     """A class for each subword: its own for the most frequent, a group of like neighbours for the others."""
-    classes = np.full(len(counts), CLASSES - 1)
-    frequent = np.argsort(-counts, kind="stable")[:SINGLE]
-    classes[frequent] = np.arange(len(frequent))
-    own = np.full(len(counts) + 1, SINGLE)  # the end of a text counts as any other neighbour
-    own[frequent] = np.arange(len(frequent))
-    company = np.zeros((len(own), 2 * (SINGLE + 1)), np.float32)
-    for shift, side in ((1, 0), (2, 0), (-1, 1), (-2, 1)):
-        np.add.at(company, (stream, side * (SINGLE + 1) + own[np.roll(stream, shift)]), 1)
+    own = frequent_subwords(counts)
+    classes = np.where(own[:-1] < SINGLE, own[:-1], CLASSES - 1)
     seen = np.flatnonzero((company.sum(1) > 0)[:-1] & (own[:-1] == SINGLE))
     if len(seen) <= GROUPS:
         return classes
@@ -154,17 +188,17 @@ def group_subwords(counts: np.ndarray, stream: np.ndarray) -> np.ndarray:
 class Scorer:
     """The fitted model with its corpus counts; scores slices of a text column."""
 
-    def __init__(self, counts: np.ndarray, sample: list[np.ndarray]):
-        stream = np.concatenate([*sample, [0]]).astype(np.int64)
-        self.classes = np.append(group_subwords(counts, stream), CLASSES)  # the end of a text is the last class
+    def __init__(self, counts: np.ndarray, company: np.ndarray):
+        self.classes = np.append(group_subwords(counts, company), CLASSES)  # the end of a text is the last class
         inside = np.append(counts + 1.0, 1.0)
         self.within = np.log(inside / np.bincount(self.classes, inside)[self.classes])
         self.model = Attention()
-        lengths = np.array([len(x) for x in sample], np.int64)
-        if len(sample):
-            own = self.classes[np.concatenate(sample)]
-            inputs, known, places = windows_of(own, lengths, CLASSES)
-            self.model.fit(inputs, known, own[np.maximum(places, 0)], (places >= 0).astype(np.float32))
+        self.fitted = 0
+
+    def windows(self, ids: np.ndarray, lengths: np.ndarray) -> tuple:
+        own = self.classes[ids]
+        inputs, known, places = windows_of(own, lengths, CLASSES)
+        return inputs, known, own[np.maximum(places, 0)], (places >= 0).astype(np.float32)
 
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """log10 probability of each text, from all texts' ids one after another; each ends with the end id."""
@@ -179,6 +213,58 @@ class Scorer:
         return np.add.reduceat(total, np.cumsum(lengths) - lengths) / np.log(10)
 
 
+def encode_texts(df: DataFrame, tokenizer: str, end: int) -> DataFrame:
+    """(ids, round) of every text, with the end id behind it; the texts are dealt to the rounds in turn."""
+    def encode(batches):
+        row = 0
+        for batch in slices(batches):
+            ids, lengths = encoder(tokenizer).encode(batch.column("text"), end)
+            ids, cuts = ids.astype("<u4"), np.cumsum(lengths)
+            yield pa.record_batch([pa.array([ids[a:b].tobytes() for a, b in zip(cuts - lengths, cuts)], pa.binary()),
+                                   pa.array((row + np.arange(len(cuts))) % ROUNDS, pa.int32())], names=["ids", "round"])
+            row += len(cuts)
+
+    return df.select("text").mapInArrow(encode, "ids binary, round int")
+
+
+def fit_scorer(encoded: DataFrame, counts: np.ndarray) -> Scorer:
+    """The model fitted on all texts of ``encoded`` (ids, round).
+
+    In each round every partition fits the weights on its texts of that round, and
+    their mean by number of positions goes into the next round.
+    """
+    scorer = Scorer(counts, count_company(encoded, frequent_subwords(counts)))
+
+    def add(batches):
+        total, seen = 0, 0
+        for batch in batches:
+            for weights, n in zip(batch.column("weights").to_pylist(), batch.column("n").to_pylist()):
+                total, seen = total + np.frombuffer(weights), seen + n
+        if seen:
+            yield pa.record_batch([pa.array([total.tobytes()]), pa.array([seen])], names=["weights", "n"])
+
+    for i in range(ROUNDS):
+        shared = encoded.sparkSession.sparkContext.broadcast(scorer)
+
+        def fit(batches, shared=shared, rate=0.004 * (1 - i / ROUNDS)):
+            own = copy.deepcopy(shared.value)
+            seen = own.model.fit((own.windows(*texts) for texts in texts_of(batches)), rate)
+            if seen:
+                weights = np.concatenate([v.ravel() for v in own.model.p.values()]).astype(float) * seen
+                yield pa.record_batch([pa.array([weights.tobytes()]), pa.array([seen])], names=["weights", "n"])
+
+        kind = "weights binary, n long"
+        parts = encoded.filter(F.col("round") == i).select("ids").mapInArrow(fit, kind).repartition(ADDERS).mapInArrow(
+            add, kind).collect()
+        if seen := sum(r.n for r in parts):
+            mean, at = sum(np.frombuffer(r.weights) for r in parts) / seen, 0
+            for k, v in scorer.model.p.items():
+                scorer.model.p[k] = mean[at:at + v.size].reshape(v.shape).astype(np.float32)
+                at += v.size
+            scorer.fitted += seen
+    return scorer
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words of all texts, A-Z in lower case, and the number of each text's words."""
     spaced = pc.replace_substring_regex(texts.cast(pa.large_string()).fill_null(""), "[\t-\r]", " ")
@@ -227,16 +313,9 @@ def score_texts(df: DataFrame, learn: Column, tokenizer: str, id_col: str = "doc
         subwords[r.id] = r.n
     end = len(subwords)
 
-    def encode_sample(batches):
-        for batch in slices(batches):
-            ids, lengths = encoder(tokenizer).encode(batch.column("text"), end)
-            cuts = np.cumsum(lengths)
-            yield pa.record_batch([pa.array([ids[a:b].tobytes() for a, b in zip(cuts - lengths, cuts)])], names=["ids"])
-
-    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 20)) / float(1 << 20)
-    sample = known.filter(draw < FIT_TEXTS / max(texts, 1)).select("text").mapInArrow(encode_sample, "ids binary").collect()
+    encoded = write_and_reread(encode_texts(known, tokenizer, end), "training-ids")
     common_words = pa.array(common["word"], pa.large_string())
-    shared = spark.sparkContext.broadcast((Scorer(subwords, [np.frombuffer(r.ids, "<u4") for r in sample]),
+    shared = spark.sparkContext.broadcast((fit_scorer(encoded, subwords),
                                            common_words, np.log10(common["n"].to_numpy(float) + 1)))
 
     def score(batches):

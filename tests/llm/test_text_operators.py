@@ -190,3 +190,15 @@ def test_language_model(spark, docs, empty):
     changed[:, 50:] = 1  # later inputs must not move earlier scores
     before, after = (model.forward(x, known)[0][:, :18] for x in (inputs, changed))
     assert np.allclose(before, after, atol=1e-5)
+
+
+def test_language_model_learns_from_every_text(spark):
+    path = tokenizer_file("word_bpe_49k.json")
+    end = len(encoder(path).byte_lengths)
+    rows = spark.range(4000).selectExpr("concat('bird ', id % 7, ' sings') AS text")
+    encoded = language_model.encode_texts(rows, path, end).cache()
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in encoded.collect()])
+    counts = np.bincount(ids, minlength=end + 1)[:-1]
+    company = language_model.count_company(encoded, language_model.frequent_subwords(counts))
+    assert company[:-1].sum() == 4 * counts.sum()
+    assert language_model.fit_scorer(encoded, counts).fitted == len(ids)
