@@ -11,8 +11,8 @@ Sizes are cut into bands with their own number of partitions; a set that may hav
 larger partners in the next band gives signatures for that band too.  Equal sets
 count as one, and a group with a common signature is first compared with its most
 typical member.  Only members that this leaves in different components are then
-compared with each other: first by parity sketches, whose differing bits never
-outnumber the differing shingles, and where those leave it open by the sets.
+compared with each other.  Parity sketches, whose differing bits never outnumber the
+differing shingles, rule out most pairs; the sets decide about the others.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.llm.components import connected_components
@@ -143,8 +143,9 @@ def similar_texts(df: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SI
     known, counts = _frequent_shingles(docs, size)
 
     def signed(batches):
+        seen = set()  # copies of a text need its signatures once in a task
         for batch in slices(batches):
-            keys, sizes, typical, made = [], [], [], []
+            keys, sizes, typical, made, sketches = [], [], [], [], []
             for text in batch["text"].to_pylist():
                 own = shingle_set(text, size)
                 at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
@@ -152,35 +153,38 @@ def similar_texts(df: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SI
                 keys.append(set_key(own) if len(own) else None)
                 sizes.append(len(own))
                 typical.append(100 * np.count_nonzero(often) // max(len(own), 1))
-                made.append(signatures(own, often, similarity).view(np.int64))
+                new = len(own) and keys[-1] not in seen
+                seen.add(keys[-1])
+                made.append(signatures(own, often, similarity).view(np.int64) if new else own[:0].view(np.int64))
+                sketches.append(parity_sketch(own) if new else None)
             ends = np.cumsum([0, *map(len, made)], dtype=np.int32)
             yield pa.record_batch([batch["doc_id"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                                   pa.array(typical, pa.int8()), pa.ListArray.from_arrays(ends, np.concatenate(made))],
-                                  names=["doc_id", "key", "n_shingles", "typical", "signatures"])
+                                   pa.array(typical, pa.int8()), pa.ListArray.from_arrays(ends, np.concatenate(made)),
+                                   pa.array(sketches, pa.list_(pa.int64()))],
+                                  names=["doc_id", "key", "n_shingles", "typical", "signatures", "sketch"])
 
     rows = write_and_reread(docs.mapInArrow(
-        signed, "doc_id long, key long, n_shingles long, typical byte, signatures array<long>"), "signatures")
+        signed, "doc_id long, key long, n_shingles long, typical byte, signatures array<long>, sketch array<long>"), "signatures")
     sets = rows.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    each = rows.select(F.explode("signatures").alias("signature"), "key", "n_shingles", "typical")
-    groups = each.groupBy("signature").agg(F.max(F.struct("typical", "key")).alias("hub"), F.min("key").alias("low"),
-                                           F.max("key").alias("high")).filter("low < high")
-    shared = write_and_reread(each.join(groups.select("signature", F.col("hub.key").alias("hub")), "signature").select(
-        "signature", "key", "n_shingles", "hub").distinct(), "shared-signatures")
+    best = Window.partitionBy("signature").orderBy(F.desc("typical"), "key").rowsBetween(Window.unboundedPreceding, 0)
+    shared = rows.select(F.explode("signatures").alias("signature"), "key", "typical").withColumn(
+        "hub", F.first("key").over(best)).filter("key <> hub").select("signature", "key", "hub").distinct()
+    shared = write_and_reread(shared, "shared-signatures")
+
+    def sketched(df: DataFrame, key: str, mark: str) -> DataFrame:
+        """``df`` with size and sketch of the sets that its column ``key`` names."""
+        known = rows.filter("sketch IS NOT NULL").select(
+            F.col("key").alias(key), F.col("n_shingles").alias(f"n_{mark}"), F.col("sketch").alias(f"sketch_{mark}"))
+        return df.join(known.join(df.select(key).distinct(), key, "left_semi").dropDuplicates([key]), key)
+
+    differ = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
+    maybe = (100 + similarity) * differ <= (100 - similarity) * (F.col("n_a") + F.col("n_b"))
 
     def as_sets(batches):
         for batch in slices(batches):
             found = [shingle_set(text, size) for text in batch["text"].to_pylist()]
             yield pa.record_batch([pa.array([set_key(s) for s in found], pa.int64()),
-                                   pa.array([s.tobytes() for s in found], pa.binary()),
-                                   pa.array([parity_sketch(s) for s in found], pa.list_(pa.int64()))],
-                                  names=["key", "shingles", "sketch"])
-
-    ids = write_and_reread(shared.select("key").distinct().join(sets, "key").select(
-        F.col("first_id").alias("doc_id")), "candidate-ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    own = write_and_reread(docs.join(ids, "doc_id", "left_semi").mapInArrow(
-        as_sets, "key long, shingles binary, sketch array<long>").dropDuplicates(["key"]), "candidate-sets")
+                                   pa.array([s.tobytes() for s in found], pa.binary())], names=["key", "shingles"])
 
     def compared(batches):
         for batch in batches:
@@ -190,24 +194,27 @@ def similar_texts(df: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SI
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` (a, b: keys of sets) that are similar."""
-        both = pairs.distinct().join(own.select(F.col("key").alias("a"), F.col("shingles").alias("shingles_a")), "a").join(
+        pairs = write_and_reread(pairs.select("a", "b").distinct(), "candidate-pairs")
+        ids = write_and_reread(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(
+            sets, "key").select(F.col("first_id").alias("doc_id")), "candidate-ids")
+        if ids.count() <= BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        own = write_and_reread(docs.join(ids, "doc_id", "left_semi").mapInArrow(as_sets, "key long, shingles binary"),
+                               "candidate-sets").dropDuplicates(["key"])
+        both = pairs.join(own.select(F.col("key").alias("a"), F.col("shingles").alias("shingles_a")), "a").join(
             own.select(F.col("key").alias("b"), F.col("shingles").alias("shingles_b")), "b")
         return write_and_reread(both.mapInArrow(compared, "a long, b long"), "similar-sets")
 
-    found = links(shared.filter("key <> hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")))
+    star = write_and_reread(shared.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
+    found = links(sketched(sketched(star, "a", "a"), "b", "b").filter(maybe))
     placed = shared.join(connected_components(found), F.col("key") == F.col("node"), "left").select(
-        "signature", "key", "n_shingles", "hub", F.coalesce("component", "key").alias("component"))
-    parted = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
+        "signature", F.col("key").alias("a"), F.coalesce("component", "key").alias("component_a"))
+    parted = placed.groupBy("signature").agg(F.min("component_a").alias("low"), F.max("component_a").alias("high")).filter(
         "low < high").select("signature")
-    rest = write_and_reread(placed.join(parted, "signature").filter("key <> hub").join(
-        own.select("key", "sketch"), "key").drop("hub"), "parted-groups")
-    other = rest.select("signature", *[F.col(c).alias(f"{c}_b") for c in rest.columns if c != "signature"])
-    total = F.col("n_shingles") + F.col("n_shingles_b")
-    differ = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
-    crossing = rest.join(other, "signature").filter(
-        (F.col("key") < F.col("key_b")) & (F.col("component") != F.col("component_b"))
-        & ((100 + similarity) * differ <= (100 - similarity) * total))
-    found = found.union(links(crossing.select(F.col("key").alias("a"), F.col("key_b").alias("b"))))
+    rest = write_and_reread(sketched(placed.join(parted, "signature"), "a", "a"), "parted-groups")
+    other = rest.select("signature", *[F.col(f"{c}_a").alias(f"{c}_b") for c in ("component", "n", "sketch")],
+                        F.col("a").alias("b"))
+    found = found.union(links(rest.join(other, "signature").filter("a < b AND component_a <> component_b").filter(maybe)))
 
     ids = sets.join(connected_components(found), F.col("key") == F.col("node"), "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
