@@ -35,9 +35,8 @@ SIMILARITY = 80
 BAND = 4
 #: Shingles in a partition, on average, for the largest sets of a band.
 PER_PARTITION = 2
-#: Frequent shingles that a task reports, and that all tasks learn of.  They shape the order, not the result.
-FREQUENT_IN_TASK = 1 << 13
-FREQUENT = 1 << 17
+#: Counters, in rows of 1,024, that all shingles are counted in by their hash.  They shape the order, not the result.
+COUNTERS = 1 << 20
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 16
 #: Documents up to which a list of ids goes to every task.
@@ -111,24 +110,24 @@ def similar(a: np.ndarray, b: np.ndarray, similarity: int = SIMILARITY) -> bool:
     return 100 * common >= similarity * (len(a) + len(b) - common)
 
 
-def _frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of frequent shingles, and the number of texts with each, about."""
+def _shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """For each counter the logarithm of its count, in eighths; a passage of many texts stands out at any table size."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in slices(batches):
-            new, n = np.unique(np.concatenate([shingle_set(text, size) for text in set(batch["text"].to_pylist())]),
-                               return_counts=True)
-            known, place = np.unique(np.concatenate([known, new[n > 1]]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n[n > 1]]), len(known)).astype(np.int64)
-            top = np.sort(np.argsort(-counts, kind="stable")[:FREQUENT_IN_TASK])
-            known, counts = known[top], counts[top]
-        yield pa.record_batch([pa.array(known.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
+            found = np.concatenate([shingle_set(text, size) for text in set(batch["text"].to_pylist())])
+            counts += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        rows = [r.astype("<i4").tobytes() for r in counts.reshape(-1, 1024)]
+        yield pa.record_batch([pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], names=["row", "counts"])
 
-    top = docs.select("text").mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    known = top["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    return known[order], top["n"].to_numpy(np.int64)[order]
+    def added(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(r.as_buffer(), "<i4").astype(np.int64) for r in table["counts"])
+        level = (8 * np.log2(total + 1)).astype(np.uint8)
+        return pa.table({"row": table["row"][:1], "levels": pa.array([level.tobytes()], pa.binary())})
+
+    rows = docs.select("text").mapInArrow(counted, "row int, counts binary").groupBy("row").applyInArrow(
+        added, "row int, levels binary").collect()
+    return np.frombuffer(b"".join(bytes(r.levels) for r in sorted(rows, key=lambda r: r.row)), np.uint8)
 
 
 def similar_texts(df: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY, id_col: str = "doc_id",
@@ -140,7 +139,7 @@ def similar_texts(df: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SI
     every row keeps its own result, repeated rows too.
     """
     docs = id_and_text(df, id_col, text_col)
-    known, counts = _frequent_shingles(docs, size)
+    levels = _shingle_levels(docs, size)
 
     def signed(batches):
         seen = set()  # copies of a text need its signatures once in a task
@@ -148,23 +147,22 @@ def similar_texts(df: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SI
             keys, sizes, typical, made, sketches = [], [], [], [], []
             for text in batch["text"].to_pylist():
                 own = shingle_set(text, size)
-                at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
-                often = np.where(known[at] == own, counts[at], 0) if len(known) else np.zeros(len(own), np.int64)
+                often = levels[(own % np.uint64(COUNTERS)).astype(np.int64)] if len(own) else own
                 keys.append(set_key(own) if len(own) else None)
                 sizes.append(len(own))
-                typical.append(100 * np.count_nonzero(often) // max(len(own), 1))
+                typical.append(int(often.mean()) if len(own) else 0)
                 new = len(own) and keys[-1] not in seen
                 seen.add(keys[-1])
                 made.append(signatures(own, often, similarity).view(np.int64) if new else own[:0].view(np.int64))
                 sketches.append(parity_sketch(own) if new else None)
             ends = np.cumsum([0, *map(len, made)], dtype=np.int32)
             yield pa.record_batch([batch["doc_id"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                                   pa.array(typical, pa.int8()), pa.ListArray.from_arrays(ends, np.concatenate(made)),
+                                   pa.array(typical, pa.int16()), pa.ListArray.from_arrays(ends, np.concatenate(made)),
                                    pa.array(sketches, pa.list_(pa.int64()))],
                                   names=["doc_id", "key", "n_shingles", "typical", "signatures", "sketch"])
 
     rows = write_and_reread(docs.mapInArrow(
-        signed, "doc_id long, key long, n_shingles long, typical byte, signatures array<long>, sketch array<long>"), "signatures")
+        signed, "doc_id long, key long, n_shingles long, typical short, signatures array<long>, sketch array<long>"), "signatures")
     sets = rows.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first_id"))
     best = Window.partitionBy("signature").orderBy(F.desc("typical"), "key").rowsBetween(Window.unboundedPreceding, 0)
     shared = rows.select(F.explode("signatures").alias("signature"), "key", "typical").withColumn(
