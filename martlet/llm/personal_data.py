@@ -3,9 +3,13 @@
 Mail addresses, IP addresses, card and phone numbers are found by pattern and
 check.  Their values are the protected entities.  Every other term of a text that
 names an entity is then weighed over the whole corpus: the share of the entity's
-information that the term reveals is their smoothed pointwise mutual information
-over the entity's own information content.  Terms above the disclosure threshold
-are protected as well, wherever they occur.
+information that the term reveals is their pointwise mutual information over the
+entity's own information content.
+
+Two estimates decide.  In the texts that name the entity, a term goes if the smoothed
+estimate is above the disclosure threshold.  In all other texts it goes only if
+a lower confidence bound is: one shared text says nothing about those, however rare
+the term, because by chance every rare term stands beside something.
 
 Everything here is DataFrame operations; no text leaves the JVM.
 """
@@ -32,28 +36,47 @@ TERM = r"[\p{L}\p{N}][\p{L}\p{N}'-]*+"
 PRIOR_TEXTS = 1.0
 #: Share of an entity's information content that a term may reveal.
 MOST_DISCLOSED = 0.8
+#: Texts that must name a term and an entity together before the term counts in other texts.
+LEAST_TOGETHER = 2
+#: Standard errors between the estimate and its lower bound.
+ERRORS = 3.0
 
-#: Texts with revealing terms up to which their list goes to every task.
-BROADCAST_ROWS = 200_000
+#: Terms, or keys of texts, up to which a list of them goes to every task; a term has up to 200 letters then.
+BROADCAST_ROWS = 1_000_000
+LONGEST_TERM = 200
+#: Numbers that are added up one by one before their sum is used.
+BLOCK = 64
 
 SPAN = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 
-def _located(text: Column, pattern: Column | str, matches: Column, kind: str) -> Column:
-    """Spans of all matches, from the lengths of the pieces between them; positions are code points."""
-    pieces = F.split(text, pattern, -1)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, although ``body`` uses it for every element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Sum of the numbers up to each place; sums of whole blocks keep this from adding all anew for each."""
+    total = lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b)
+    blocks = lambda x: F.sequence(F.lit(0), (F.size(x) / BLOCK).cast("int"))
 
-    def add(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["piece"])
-        end = start + F.length(pair["match"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+    def sums(x: Column) -> Column:
+        of_blocks = F.transform(blocks(x), lambda b: total(F.slice(x, b * BLOCK + 1, F.lit(BLOCK))))
+        before = _let(of_blocks, lambda own: F.transform(own, lambda _, b: total(F.slice(own, F.lit(1), b))))
+        return _let(before, lambda start: F.transform(x, lambda _, i: F.get(start, (i / BLOCK).cast("int")) + total(
+            F.slice(x, i - i % BLOCK + 1, i % BLOCK + 1))))
 
-    pairs = F.zip_with(F.slice(pieces, 1, F.size(matches)), matches,
-                       lambda piece, match: F.struct(piece.alias("piece"), match.alias("match")))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, begin, add, lambda acc: acc["spans"])).otherwise(
-        F.array().cast(SPAN))
+    return _let(numbers, sums)
+
+
+def _located(text: Column, pattern: Column | str, matches: Column, kind: str) -> Column:
+    """Spans of all matches, from the lengths of the pieces between them; positions are code points."""
+    steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), matches,
+                       lambda piece, match: F.length(piece) + F.length(match))
+    spans = _let(_running_sums(steps), lambda ends: F.transform(matches, lambda m, i: F.struct(
+        F.lit(kind).alias("kind"), (F.get(ends, i) - F.length(m)).alias("start"), F.get(ends, i).alias("end"),
+        m.alias("value"))))
+    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPAN))
 
 
 def _digits(value: Column) -> Column:
@@ -76,21 +99,25 @@ def _holds(kind: str, value: Column) -> Column:
     n = F.length(_digits(value))
     if kind == "card":
         return F.when(n.between(13, 19), _luhn(_digits(value))).otherwise(False)
-    return n.between(9, 15) if kind == "phone" else F.lit(True)
+    return n.between(9, 15) if kind == "phone" else F.lit(True)  # mail addresses and terms have no check
+
 
+def _matches(kind: str) -> Column:
+    found = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0))
+    if NEEDED[kind]:
+        found = F.when(F.contains("text", F.lit(NEEDED[kind])), found)
+    return F.coalesce(found, F.array().cast("array<string>"))
 
-def _checked(kind: str, spans: Column) -> Column:
-    return F.filter(spans, lambda s: _holds(kind, s["value"]))
+
+def entity_values() -> Column:
+    """The different personal data in a column ``text``."""
+    return F.array_distinct(F.concat(*[F.filter(_matches(kind), lambda v: _holds(kind, v)) for kind in PATTERNS]))
 
 
 def entity_spans(df: DataFrame) -> DataFrame:
     """``df`` with a column ``spans``: the personal data in ``text`` by kind, then place."""
-    for kind, pattern in PATTERNS.items():
-        found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-        if NEEDED[kind]:
-            found = F.when(F.contains("text", F.lit(NEEDED[kind])), found)
-        df = df.withColumn(f"_{kind}", F.coalesce(found, F.array().cast("array<string>")))
-    spans = [_checked(kind, _located(F.col("text"), pattern, F.col(f"_{kind}"), kind))
+    df = df.withColumns({f"_{kind}": _matches(kind) for kind in PATTERNS})
+    spans = [F.filter(_located(F.col("text"), pattern, F.col(f"_{kind}"), kind), lambda s: _holds(kind, s["value"]))
              for kind, pattern in PATTERNS.items()]
     return df.withColumn("spans", F.concat(*spans)).drop(*[f"_{kind}" for kind in PATTERNS])
 
@@ -100,29 +127,41 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
 
 
-def _replaced(text: Column, spans: Column, label) -> Column:
-    """``text`` with each of ``spans`` replaced by ``label`` of its kind; overlapping spans give one label."""
-    def add(acc: Column, s: Column) -> Column:
-        new = F.when(s["start"] >= acc["at"], label(s["kind"])).otherwise("")
-        kept = F.substring(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        return F.struct(F.concat(acc["out"], kept, new).alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))
+def _relabelled(text: Column, pattern: Column | str, label: str, kind: str = "term") -> Column:
+    """``text`` with ``label`` in place of each match that passes the check of its kind."""
+    def joined(matches: Column) -> Column:
+        new = F.transform(matches, lambda m: F.when(_holds(kind, m), F.lit(label)).otherwise(m))
+        return F.array_join(F.zip_with(F.split(text, pattern, -1), new, lambda piece, m: F.concat(
+            piece, F.coalesce(m, F.lit("")))), "")
+
+    found = F.regexp_extract_all(text, pattern if isinstance(pattern, Column) else F.lit(pattern), F.lit(0))
+    return F.when(F.regexp_like(text, pattern if isinstance(pattern, Column) else F.lit(pattern)),
+                  _let(found, joined)).otherwise(text)
 
-    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    return F.aggregate(in_order, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), add, lambda acc: F.concat(
-        acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+
+def without_entities(df: DataFrame, label) -> DataFrame:
+    """``df`` with ``label`` of its kind in place of all personal data in ``text``, one kind after the other."""
+    for kind, pattern in PATTERNS.items():
+        df = df.withColumn("text", _relabelled(F.col("text"), pattern, label(kind), kind))
+    return df
 
 
 def revealing_terms(texts: DataFrame, prior: float = PRIOR_TEXTS, most_disclosed: float = MOST_DISCLOSED) -> DataFrame:
     """(key, term): the texts of ``texts`` (column text) with terms that disclose a protected entity."""
-    terms_of = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+    terms_of = lambda text: F.filter(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))),
+                                     lambda term: F.length(term) <= LONGEST_TERM)
     # copies count once everywhere, or a text copied often would hide what it reveals
-    texts = texts.select(_text_key(F.col("text")).alias("key"), "text").dropDuplicates(["key"])
-    texts = write_and_reread(texts.withColumn("row", F.monotonically_increasing_id()), "distinct-texts")
-    n_texts = F.lit(float(texts.count()))
-    found = entity_spans(texts).filter(F.size("spans") > 0).select(
-        "key", F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("entities"),
-        terms_of(_replaced(F.col("text"), F.col("spans"), lambda kind: F.lit(" "))).alias("terms"))
-    found = write_and_reread(found, "entities")
+    keys = texts.select(_text_key(F.col("text")).alias("key"), F.monotonically_increasing_id().alias("row"), "text")
+    keys = write_and_reread(keys, "keyed-texts")
+    first = write_and_reread(keys.groupBy("key").agg(F.min("row").alias("row")), "distinct-texts")
+    n_texts = F.lit(float(first.count()))
+    copies = keys.select("row").join(first.select("row"), "row", "left_anti")
+    copies = write_and_reread(copies, "copied-texts")
+    texts = keys.join(F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies, "row", "left_anti")
+
+    found = texts.withColumn("entities", entity_values()).filter(F.size("entities") > 0).select("key", "entities", "text")
+    found = write_and_reread(without_entities(found, lambda kind: " ").select(
+        "key", "entities", terms_of(F.col("text")).alias("terms")), "entities")
 
     # entities named in the same texts share the weights of all terms, so one stands for them all
     named = found.select("key", F.explode("entities").alias("entity"))
@@ -130,21 +169,44 @@ def revealing_terms(texts: DataFrame, prior: float = PRIOR_TEXTS, most_disclosed
                                         F.bit_xor(F.xxhash64("key.b", "key.a")).alias("b"))
     named = named.join(alike, "entity").select("key", "n_entity", "a", "b").distinct()
 
-    def discloses(n_both: str) -> Column:
-        rate = F.col("n_entity") / n_texts
-        expected = (F.col(n_both) + prior * rate) / (F.col("n_term") + prior)
-        return (rate < 1) & (F.log2(expected / rate) > -most_disclosed * F.log2(rate))
+    rate = F.col("n_entity") / n_texts
+    discloses = lambda chance: (rate < 1) & (F.log2(chance / rate) > -most_disclosed * F.log2(rate))
+    smoothed = lambda n_both: (F.col(n_both) + prior * rate) / (F.col("n_term") + prior)
+    share, slack = F.col("n_both") / F.col("n_term"), ERRORS ** 2 / F.col("n_term")
+    lower = (share + slack / 2 - F.sqrt(slack * (share * (1 - share) + slack / 4))) / (1 + slack)  # Wilson's bound
 
     with_term = texts.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("n_term"))
     near = found.select("key", F.explode("terms").alias("term")).join(with_term, "term")
     # a term is with an entity in no more texts than name the entity, so this first cut loses none
-    weighed = near.join(named, "key").filter(discloses("n_entity")).groupBy("n_entity", "a", "b", "term", "n_term").agg(
-        F.count(F.lit(1)).alias("n_both"))
-    risky = write_and_reread(weighed.filter(discloses("n_both")).select("term").distinct(), "revealing-words")
-    # row numbers in order take far less room in the shuffle than keys
-    in_texts = texts.select("row", F.explode(terms_of(F.col("text"))).alias("term")).join(risky, "term")
-    return in_texts.join(texts.select("row", "key"), "row").select("key", "term")
+    near = write_and_reread(near.join(named, "key").filter(discloses(smoothed("n_entity"))), "terms-near-entities")
+    weighed = near.groupBy("n_entity", "a", "b", "term", "n_term").agg(F.count(F.lit(1)).alias("n_both"))
+    weighed = write_and_reread(weighed.filter(discloses(smoothed("n_both"))), "weighed-terms")
+    beside = near.join(weighed, ["n_entity", "a", "b", "term", "n_term"], "left_semi").select("key", "term")
+
+    elsewhere = write_and_reread(weighed.filter(
+        (F.col("n_both") >= LEAST_TOGETHER) & (F.col("n_term") > F.col("n_both")) & discloses(lower)).select(
+        "term").distinct(), "revealing-words")
+    if elsewhere.count() <= BROADCAST_ROWS:
+        elsewhere = F.broadcast(elsewhere)
+    others = texts.select("key", F.explode(terms_of(F.col("text"))).alias("term")).join(elsewhere, "term", "left_semi")
+    return beside.union(others.select("key", "term")).distinct()
+
+
+def with_terms(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``terms``: a pattern of the terms in its column text that disclose an entity, or null."""
+    terms = revealing_terms(df.select("text").filter(F.col("text").isNotNull()))
+    any_term = F.array_join(F.sort_array(F.collect_list(F.concat(F.lit(r"\Q"), "term", F.lit(r"\E")))), "|")
+    own = r"(?!(?-i:(?<=\[)(?:" + "|".join(kind.upper() for kind in PATTERNS) + r")\]))"
+    terms = write_and_reread(terms.groupBy("key").agg(F.concat(
+        F.lit(r"(?iu)(?<![\p{L}\p{N}'-])" + own + "(?:"), any_term, F.lit(r")(?![\p{L}\p{N}'-])")).alias("terms")), "revealing-terms")
+    df = df.withColumn("key", _text_key(F.col("text")))
+    if terms.count() > BROADCAST_ROWS:
+        return df.join(terms, "key", "left").drop("key")
+    # only texts with such terms are shuffled to them
+    keys = F.broadcast(terms.select("key"))
+    return df.join(keys, "key", "left_semi").join(terms.hint("shuffle_hash"), "key").unionByName(
+        df.join(keys, "key", "left_anti").withColumn("terms", F.lit(None).cast("string"))).drop("key")
 
 
 def with_spans(df: DataFrame) -> DataFrame:
@@ -152,16 +214,10 @@ def with_spans(df: DataFrame) -> DataFrame:
 
     Spans of different kinds may overlap; those of kind ``term`` come last.
     """
-    terms = write_and_reread(revealing_terms(df.select("text").filter(F.col("text").isNotNull())), "revealing-terms")
-    any_term = F.array_join(F.sort_array(F.collect_list(F.concat(F.lit(r"\Q"), "term", F.lit(r"\E")))), "|")
-    terms = terms.groupBy("key").agg(
-        F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}'-])(?:"), any_term, F.lit(r")(?![\p{L}\p{N}'-])")).alias("terms"))
-    if terms.count() <= BROADCAST_ROWS:
-        terms = F.broadcast(terms)
-
-    joined = entity_spans(df).withColumn("key", _text_key(F.col("text"))).join(terms, "key", "left")
-    more = _located(F.col("text"), F.col("terms"), F.regexp_extract_all("text", "terms", F.lit(0)), "term")
-    return joined.withColumn("spans", F.concat("spans", F.coalesce(more, F.array().cast(SPAN)))).drop("key", "terms")
+    found = with_terms(df).withColumn("_terms", F.regexp_extract_all("text", "terms", F.lit(0)))
+    more = F.when(F.col("terms").isNotNull(), _located(F.col("text"), F.col("terms"), F.col("_terms"), "term"))
+    return entity_spans(found).withColumn("spans", F.concat("spans", F.coalesce(more, F.array().cast(SPAN)))).drop(
+        "terms", "_terms")
 
 
 def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,11 +226,15 @@ def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def redact(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """``df`` with every span of personal data replaced by its kind, such as [EMAIL]; other columns stay."""
-    docs = with_spans(df.select(F.struct(*df.columns).alias("own"), F.col(text_col).alias("text")))
-    clean = _replaced(F.col("text"), F.col("spans"), lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
-    clean = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
-    return docs.select(*[clean.alias(c) if c == text_col else F.col("own")[c].alias(c) for c in df.columns])
+    """``df`` with all personal data replaced by its kind, such as [EMAIL]; other columns stay.
+
+    Null texts stay null, and repeated rows stay repeated.
+    """
+    docs = with_terms(df.select(F.struct(*df.columns).alias("own"), F.col(text_col).alias("text")))
+    clean = without_entities(docs, lambda kind: f"[{kind.upper()}]")
+    clean = clean.withColumn("text", F.when(F.col("terms").isNotNull(), _relabelled(
+        F.col("text"), F.col("terms"), "[TERM]")).otherwise(F.col("text")))
+    return clean.select(*[F.col("text").alias(c) if c == text_col else F.col("own")[c].alias(c) for c in df.columns])
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -124,22 +124,61 @@ def test_personal_data(docs, empty):
     assert personal_data.redact(empty).columns == docs.columns
 
 
-def test_terms_that_reveal_an_entity(spark):
-    """A made-up nickname that stands only near one address, in different surroundings."""
-    rows = [(i, f"text{i} word{i} zorblax mail{i} z@example.org after{i}") for i in range(4)]
-    rows += [(i, f"plain text number {i} with after and mail") for i in range(10, 60)] + [(99, "zorblax alone")]
-    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {s.value for r in found for s in r.spans if s.kind == "term"} == {"zorblax"}
+#: A made-up nickname that stands with one made-up address in 30 texts, and alone in one other.
+NICKNAMED = [(i, f"text{i} word{i} zorblax mail{i} z@example.org after{i}") for i in range(30)] + [(99, "zorblax alone")]
+NICKNAMED += [(i, f"plain text number {i % 300} with after and mail {'more ' * (i % 7)}") for i in range(100, 1600)]
 
 
-def test_copies_do_not_hide_a_revealing_term(spark):
-    """The same made-up nickname, with one of its texts copied a thousand times."""
-    rows = [(i, f"text{i} word{i} zorblax mail{i} z@example.org after{i}") for i in range(4)]
-    rows += [(i, f"plain text number {i} with after and mail") for i in range(10, 60)] + [(99, "zorblax alone")]
-    rows += [(1000 + i, rows[0][1]) for i in range(1000)]
+@pytest.mark.parametrize("copies", [0, 1000])
+def test_terms_that_reveal_an_entity(spark, copies):
+    """Also with one of the texts copied many times, which must not hide the term."""
+    rows = NICKNAMED + [(10_000 + i, NICKNAMED[0][1]) for i in range(copies)]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     named = {r.doc_id for r in found if "zorblax" in [s.value for s in r.spans]}
-    assert named == {0, 1, 2, 3, 99, *range(1000, 2000)}
+    assert named == {*range(30), 99, *range(10_000, 10_000 + copies)}
+    assert all(not r.spans for r in found if 100 <= r.doc_id < 1600)
+
+
+@pytest.mark.parametrize("n", [1000, 10_000])
+def test_chance_reveals_nothing(spark, n):
+    """Random words, and a made-up address of its own in every tenth text."""
+    rng = np.random.default_rng(6)
+    words = [" ".join(f"w{k}" for k in np.minimum(rng.zipf(1.3, 60), 10 ** 6)) for _ in range(n)]
+    rows = [(i, text + (f" u{i}@example.org" if i % 10 == 0 else "")) for i, text in enumerate(words)]
+    changed = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter(
+        "doc_id % 10 <> 0 AND size(spans) > 0").count()
+    assert changed < 0.01 * n
+
+
+def test_a_log_with_many_addresses(spark):
+    text = " ".join(f"10.0.{i % 250}.{i % 99} é" for i in range(100_000))
+    rows = spark.createDataFrame([(1, text), (2, "nothing")], "doc_id long, text string")
+    spans = personal_data.find_personal_data(rows).filter("doc_id = 1").first().spans
+    assert len(spans) == 100_000 and all(text[s.start:s.end] == s.value for s in spans[::997])
+    assert personal_data.redact(rows).filter("doc_id = 1").first().text == " ".join(["[IP] é"] * 100_000)
+
+
+def test_base_spans_equal_a_plain_scan(spark, docs):
+    """All kinds of personal data by Python's regular expressions and checks, on made-up texts."""
+    rng = np.random.default_rng(8)
+    parts = ["1", "4111111111111111", "55", ".", "-", " ", "+", "(", "@", "a", "x.org", "é", "10.0.0.1", "256", "\n", "%"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 25))) for _ in range(3000)] + TEXTS
+    digits = lambda v: re.sub("[^0-9]", "", v)
+
+    def luhn(v):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(v))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)}
+    want = {i: [(kind, m.start(), m.end()) for kind, (pattern, holds) in kinds.items()
+                for m in re.finditer(pattern, text or "") if holds(m[0])] for i, text in enumerate(texts)}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.entity_spans(df.fillna("", "text")).collect()
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in found} == want
 
 
 def test_terms_far_from_an_entity_named_once(spark):
