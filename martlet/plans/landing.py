@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.functions import parsing as P
+from martlet.functions.grains import month
 from martlet.schemas import CHANGES, CURRENT_STATE, GEO_COLUMNS, TEXT_COLUMNS
 from martlet.session import materialize
 from martlet.sources.files import read_table
@@ -134,15 +135,15 @@ class LandingStore:
             F.min_by(F.struct(*fields, "valid"), "batch_id").alias("_first"))
         return first.filter("_first.valid").select(*CHANGE_KEY, "_first.*").select(*[f.name for f in CHANGES.fields])
 
-    def merged_runs(self) -> DataFrame:
-        log = self.read("merged")
+    def merged_runs(self, name: str = "merged") -> DataFrame:
+        log = self.read(name)
         return self.spark.createDataFrame([], "run string") if log is None else log.select("run").distinct()
 
     # --- current state: row-id range buckets, one folder per bucket and version ---------------
 
-    def _latest(self):
-        """``(seq, {bucket: folder})`` of the newest state version, or ``(None, {})``."""
-        log = self.read("state_log")
+    def _latest(self, table: str = "state"):
+        """``(seq, {bucket: folder})`` of the newest version of a bucketed table, or ``(None, {})``."""
+        log = self.read(f"{table}_log")
         if log is None:
             return None, {}
         latest = log.agg(F.max("seq")).first()[0]
@@ -153,8 +154,20 @@ class LandingStore:
     def _manifest(self) -> dict:
         return self._latest()[1]
 
-    def _read_folders(self, folders) -> DataFrame:
-        schema = STATE_ROWS
+    def months_changed_since(self, seq: int) -> list:
+        """Sale months in which the current state differs from its version ``seq``; None for rows without a sale time.
+
+        Only buckets with another folder are read.  A row that moved counts for both its months.
+        """
+        log = self.read("state_log").filter((F.col("seq") == seq) & F.col("bucket").isNotNull())
+        before, now = {r.bucket: r.folder for r in log.collect()}, self._manifest()
+        other = [b for b in before | now if before.get(b) != now.get(b)]
+        old, new = (visible(self._read_folders([m[b] for b in other if b in m])) for m in (before, now))
+        changed = old.exceptAll(new).unionByName(new.exceptAll(old))
+        return [r[0] for r in changed.select(month("datetime")).distinct().collect()]
+
+    def _read_folders(self, folders, schema=None) -> DataFrame:
+        schema = schema or STATE_ROWS
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -168,15 +181,15 @@ class LandingStore:
             manifest = {b: f for b, f in manifest.items() if b in set(buckets)}
         return self._read_folders(sorted(manifest.values()))
 
-    def publish_state(self, rows: DataFrame, touched, latest=None) -> DataFrame:
+    def publish_state(self, rows: DataFrame, touched, latest=None, table: str = "state", schema=None) -> DataFrame:
         """Write the new content of the ``touched`` buckets, then list a new version.
 
         Untouched buckets keep their folders; the version becomes visible only
         when its manifest rows are appended, after the data is written.
         """
-        seq, previous = latest if latest is not None else self._latest()
+        seq, previous = latest if latest is not None else self._latest(table)
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        folder = self._p(f"state/{version}")
+        folder = self._p(f"{table}/{version}")
         rows.withColumn("bucket", bucket_of("row_id", self.bucket_width)).hint("rebalance", F.col("bucket")) \
             .write.partitionBy("bucket").parquet(folder)
         manifest = {b: f for b, f in previous.items() if b not in set(touched)}
@@ -187,8 +200,8 @@ class LandingStore:
         seq = 0 if seq is None else seq + 1
         entries = [(seq, b, f) for b, f in sorted(manifest.items())] or [(seq, None, None)]
         self.append(self.spark.createDataFrame(entries, "seq bigint, bucket bigint, folder string")
-                    .coalesce(1), "state_log")
-        return self._read_folders(sorted(manifest.values()))
+                    .coalesce(1), f"{table}_log")
+        return self._read_folders(sorted(manifest.values()), schema)
 
 
 STATE_ROWS = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("op", T.StringType()),
@@ -228,12 +241,16 @@ def ingest_batches(landing: DataFrame, batches: DataFrame, store: LandingStore)
     return store.changes()
 
 
+def change_rank():
+    """Orders changes of a row at the same time: a delete counts before an update, and that before an insert."""
+    return F.when(F.col("op") == "D", 3).when(F.col("op") == "U", 2).otherwise(1)
+
+
 def latest_per_row(changes: DataFrame) -> DataFrame:
     """The winning change per ``row_id``: latest ``changed_at``, then D over U over I."""
-    rank = F.when(F.col("op") == "D", 3).when(F.col("op") == "U", 2).otherwise(1)
     fields = ["op", "changed_at"] + GEO_COLUMNS
     win = changes.groupBy("row_id").agg(
-        F.max_by(F.struct(*fields), F.struct(F.col("changed_at"), rank)).alias("_w"))
+        F.max_by(F.struct(*fields), F.struct(F.col("changed_at"), change_rank())).alias("_w"))
     return win.select("row_id", *[F.col(f"_w.{c}").alias(c) for c in fields])
 
 

@@ -84,6 +84,11 @@ def _written_months(spark: SparkSession, folder: str) -> list:
     return months
 
 
+def _write_months(rows: DataFrame, folder: str) -> None:
+    """Write a folder per month, with files of even size whatever the number of tasks before."""
+    rows.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(folder)
+
+
 def _create_table(spark: SparkSession, table: str, folder: str) -> None:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in MART.fields)
     spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (month) "
@@ -100,7 +105,7 @@ def load_mart(raw: DataFrame, table: str, location: str) -> DataFrame:
     spark = raw.sparkSession
     folder = _run_folder(location)
     rows = with_month(checked(raw.select(*RAW_COLUMNS)))
-    rows.write.partitionBy("month").parquet(folder)
+    _write_months(rows, folder)
     spark.sql(f"DROP TABLE IF EXISTS {table}")  # external table: files stay
     _create_table(spark, table, folder)
     return spark.table(table)
@@ -154,11 +159,19 @@ def refresh_mart(raw: DataFrame, table: str, location: str, start, end) -> DataF
     folder = _run_folder(location)
     rows = with_month(checked(raw.select(*RAW_COLUMNS))).filter(
         (F.col("datetime") >= ntz(first)) & (F.col("datetime") < ntz(last)))
-    rows.write.partitionBy("month").parquet(folder)
+    _write_months(rows, folder)
     _point_partitions(spark, table, folder, _month_list(first, last))
     return spark.table(table).filter((F.col("month") >= F.lit(first)) & (F.col("month") < F.lit(last)))
 
 
+def refresh_months(raw: DataFrame, table: str, location: str, months: list) -> None:
+    """Replace exactly ``months`` with the current raw rows; None stands for rows without a sale time."""
+    folder = _run_folder(location)
+    wanted = F.coalesce(F.col("month").isin([m for m in months if m is not None]), F.lit(None in months))
+    _write_months(with_month(checked(raw.select(*RAW_COLUMNS))).filter(wanted), folder)
+    _point_partitions(raw.sparkSession, table, folder, months)
+
+
 class WatermarkLog:
     """Append-only log of committed load watermarks (one small Parquet file per commit)."""
 
@@ -185,9 +198,11 @@ def _written_exists(spark: SparkSession, folder: str) -> bool:
 
 
 def incremental_load(raw: DataFrame, table: str, location: str, log: WatermarkLog,
-                     until: dt.datetime) -> DataFrame:
+                     until: dt.datetime | None = None) -> DataFrame:
     """Add raw rows with ``watermark < loaded_at <= until`` to their sale months.
 
+    ``until`` is the largest ``loaded_at`` at the start unless given.
+
     The months touched are rewritten from their rows loaded up to the stored
     watermark plus the new rows, into this run's own folder, and then
     swapped in; the watermark is stored last.  A run stopped at any point
@@ -198,11 +213,12 @@ def incremental_load(raw: DataFrame, table: str, location: str, log: WatermarkLo
     spark = raw.sparkSession
     w = log.current()
     loaded = F.col("loaded_at")
+    until = until or raw.agg(F.max("loaded_at")).first()[0] or w or dt.datetime(1970, 1, 1)
     new_cond = (loaded <= F.lit(until)) if w is None else (loaded > F.lit(w)) & (loaded <= F.lit(until))
     new_rows = with_month(checked(raw.select(*RAW_COLUMNS))).filter(new_cond)
     folder = _run_folder(location)
     staged = os.path.join(folder, "new")
-    new_rows.write.partitionBy("month").parquet(staged)
+    _write_months(new_rows, staged)
     touched = _written_months(spark, staged)
     added = spark.read.schema(MART).parquet(staged)
     if touched:
@@ -216,7 +232,7 @@ def incremental_load(raw: DataFrame, table: str, location: str, log: WatermarkLo
             month_in = month_in | F.col("month").isNull()
         merged = keep.filter(month_in).unionByName(added.select(*[f.name for f in MART.fields]))
         out = os.path.join(folder, "merged")
-        merged.write.partitionBy("month").parquet(out)
+        _write_months(merged, out)
         _point_partitions(spark, table, out, touched)
     log.commit(until)
     return added.select(*[f.name for f in MART.fields])
@@ -267,6 +283,19 @@ def run_incremental_load_since_watermark(spark: SparkSession, root: str,
     return incremental_load(sales_geo(spark, root), table, location, log, until)
 
 
+def run_incremental_load_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """The whole mart after a load until the start of 2026 and one that continues with all later arrivals."""
+    from martlet.operators.common import sales_geo
+    from martlet.session import work_dir
+
+    table, location = _table_name("mart"), work_dir(spark, "mart")
+    empty_mart(spark, table, location)
+    log, raw = WatermarkLog(spark, os.path.join(location, "_watermarks")), sales_geo(spark, root)
+    incremental_load(raw, table, location, log, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    incremental_load(raw, table, location, log)
+    return spark.table(table).select(*[f.name for f in MART.fields])
+
+
 # --- reference SQL (DuckDB dialect) ------------------------------------------------------------
 
 _MART_COLUMNS = ", ".join(RAW_COLUMNS)

@@ -14,10 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.functions.grains import add_months
 from martlet.plans import landing as L
 from martlet.plans.alerts import evaluate_rules
-from martlet.plans.mart import load_mart, refresh_mart
+from martlet.plans.mart import load_mart, refresh_months
 from martlet.schemas import GEO_COLUMNS
 from martlet.sources.files import read_table
 
@@ -68,14 +67,16 @@ def nightly_run(landing: DataFrame, batches: DataFrame, rules: DataFrame, folder
             raise RuntimeError("stopped after merge")
     current = state_as_sales(L.visible(store.state()))
     if "refresh_mart" not in done:
-        mart_location = os.path.join(folder, "mart")
-        if not spark.catalog.tableExists(mart_table):
+        # the log tells which version of the state the mart shows
+        mart_location, seq = os.path.join(folder, "mart"), store._latest()[0]
+        shown = store.read("shown_in_mart")
+        if shown is None or not spark.catalog.tableExists(mart_table):
             load_mart(current, mart_table, mart_location)
         else:
-            span = store.changes().agg(F.min("datetime"), F.max("datetime")).first()
-            if span[0] is not None:
-                last = add_months(span[1].date().replace(day=1), 1)
-                refresh_mart(current, mart_table, mart_location, span[0], last)
+            months = store.months_changed_since(shown.agg(F.max("seq")).first()[0])
+            if months:
+                refresh_months(current, mart_table, mart_location, months)
+        store.append(spark.createDataFrame([(seq,)], "seq bigint").coalesce(1), "shown_in_mart")
         stages.mark("refresh_mart")
     result = evaluate_rules(rules.filter(F.col("source_table") == "sales_geo"),
                             {"sales_geo": current}, as_of)

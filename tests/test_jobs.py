@@ -44,8 +44,9 @@ def test_dashboard_export_replaces_the_same_run_date(spark, sf001):
     b = reports.export_dashboards(specs, tables, out, day).count()
     assert a == b
     reports.export_dashboards(specs, tables, out, dt.date(2026, 7, 2))
-    assert spark.read.parquet(out).count() == 2 * a
-    folders = os.listdir(os.path.join(out, f"run_date={day.isoformat()}"))
+    assert [reports.read_dashboards(spark, out, d).count() for d in (day, dt.date(2026, 7, 2))] == [a, a]
+    run = [r for r in os.listdir(os.path.join(out, "runs")) if r.startswith(day.isoformat())][0]
+    folders = [f for f in os.listdir(os.path.join(out, "runs", run)) if "=" in f]
     assert sorted(folders) == sorted({f"dashboard={r[0]}" for r in specs.select("dashboard").collect()})
 
 
@@ -88,6 +89,29 @@ def test_nightly_run_resumes_at_the_first_unfinished_stage(spark, sf001):
     assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
 
 
+def test_second_night_refreshes_exactly_the_months_that_changed(spark, sf0001):
+    """Made-up changes: a row moves between months, one loses its sale time, one gets a time, one goes."""
+    rules = read_table(spark, sf0001, "alert_rules")
+    schema = read_table(spark, sf0001, "sales_landing").schema
+    at = lambda day: dt.datetime(2025, 6, day, tzinfo=dt.timezone.utc)
+    row = lambda i, op, day, batch, sold: tuple(
+        {"row_id": i, "op": op, "changed_at": at(day), "batch_id": batch, "datetime": sold, "item_cnt": "1",
+         "item_price": "2.50"}.get(c, "x") for c in schema.names)
+    first = [row(1, "I", 1, 1, "2025-01-05 10:00:00"), row(2, "I", 1, 1, "2025-02-05 10:00:00"), row(3, "I", 1, 1, None),
+             row(4, "I", 1, 1, "2025-03-05 10:00:00"), row(5, "I", 1, 1, "2025-04-05 10:00:00")]
+    later = [row(1, "U", 2, 2, "2024-12-31 10:00:00"), row(2, "U", 2, 2, None), row(3, "U", 2, 2, "2025-02-07 10:00:00"),
+             row(4, "D", 2, 2, "2025-03-05 10:00:00")]
+    batches = spark.createDataFrame([(1, "complete"), (2, "complete")], "batch_id bigint, status string")
+    both, folder = spark.createDataFrame(first + later, schema), work_dir(spark, "nightly")
+    nightly.nightly_run(spark.createDataFrame(first, schema), batches, rules, folder, "mart_two_nights")
+    untouched = spark.table("mart_two_nights").filter("month = '2025-04-01'").inputFiles()
+    nightly.nightly_run(both, batches, rules, folder, "mart_two_nights")
+    nightly.nightly_run(both, batches, rules, work_dir(spark, "nightly"), "mart_one_night")
+    two, one = (sorted(map(str, spark.table(t).collect())) for t in ("mart_two_nights", "mart_one_night"))
+    assert two == one and len(two) == 4
+    assert spark.table("mart_two_nights").filter("month = '2025-04-01'").inputFiles() == untouched
+
+
 def test_nightly_alerts_equal_rules_over_the_merged_state(spark, sf001):
     from martlet.plans import alerts
     from martlet.plans import landing as L
