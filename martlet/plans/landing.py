@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,16 +35,19 @@ def usable_batches(batches: DataFrame) -> DataFrame:
     return batches.filter(F.col("status") != "failed").select("batch_id")
 
 
-def first_delivery(landing: DataFrame) -> DataFrame:
+def first_delivery(landing: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per change ``(row_id, op, changed_at)``: the copy with the smallest batch id.
 
+    With columns in ``per``, one row for each of their values.
+
     A grouped ``min`` over a struct led by ``batch_id``, so it combines
     map-side and a much-redelivered change costs one row per task.
     """
     landing = landing.withColumn("op", P.clean_text("op"))  # "I" and "I " are one operation
-    fields = [c for c in landing.columns if c not in CHANGE_KEY]
-    first = landing.groupBy(*CHANGE_KEY).agg(F.min(F.struct(*fields)).alias("_first"))
-    return first.select(*CHANGE_KEY, *[F.col(f"_first.{c}").alias(c) for c in fields])
+    key = [*CHANGE_KEY, *per]
+    fields = ["batch_id", *(c for c in landing.columns if c not in [*key, "batch_id"])]
+    first = landing.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_first"))
+    return first.select(*key, *[F.col(f"_first.{c}").alias(c) for c in fields])
 
 
 def parse_changes(rows: DataFrame) -> DataFrame:

@@ -48,6 +48,22 @@ def state_as_sales(state: DataFrame) -> DataFrame:
     return state.select(*GEO_COLUMNS, F.col("changed_at").alias("loaded_at"))
 
 
+def show_in_mart(store: L.LandingStore, mart_table: str, location: str) -> None:
+    """Bring the mart up to the stored state, refreshing only the months that differ.
+
+    A log tells which version of the state the mart shows.
+    """
+    spark, seq = store.spark, store._latest()[0]
+    current, shown = state_as_sales(L.visible(store.state())), store.read("shown_in_mart")
+    if shown is None or not spark.catalog.tableExists(mart_table):
+        load_mart(current, mart_table, location)
+    else:
+        months = store.months_changed_since(shown.agg(F.max("seq")).first()[0])
+        if months:
+            refresh_months(current, mart_table, location, months)
+    store.append(spark.createDataFrame([(seq,)], "seq bigint").coalesce(1), "shown_in_mart")
+
+
 def nightly_run(landing: DataFrame, batches: DataFrame, rules: DataFrame, folder: str,
                 mart_table: str, as_of=dt.datetime(2026, 7, 1), fail_after: str | None = None) -> DataFrame:
     """Run (or resume) the nightly stages and return the alert evaluation rows."""
@@ -65,19 +81,10 @@ def nightly_run(landing: DataFrame, batches: DataFrame, rules: DataFrame, folder
         stages.mark("merge")
         if fail_after == "merge":
             raise RuntimeError("stopped after merge")
-    current = state_as_sales(L.visible(store.state()))
     if "refresh_mart" not in done:
-        # the log tells which version of the state the mart shows
-        mart_location, seq = os.path.join(folder, "mart"), store._latest()[0]
-        shown = store.read("shown_in_mart")
-        if shown is None or not spark.catalog.tableExists(mart_table):
-            load_mart(current, mart_table, mart_location)
-        else:
-            months = store.months_changed_since(shown.agg(F.max("seq")).first()[0])
-            if months:
-                refresh_months(current, mart_table, mart_location, months)
-        store.append(spark.createDataFrame([(seq,)], "seq bigint").coalesce(1), "shown_in_mart")
+        show_in_mart(store, mart_table, os.path.join(folder, "mart"))
         stages.mark("refresh_mart")
+    current = state_as_sales(L.visible(store.state()))
     result = evaluate_rules(rules.filter(F.col("source_table") == "sales_geo"),
                             {"sales_geo": current}, as_of)
     out = os.path.join(folder, "alerts")
