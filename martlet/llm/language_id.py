@@ -79,10 +79,18 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _with_counts(df: DataFrame, schema: str, make) -> DataFrame:
-    """Run ``make(batch, list of n-gram counts)`` over slices of a table with a column text."""
+    """Run ``make(batch, n-grams)`` over slices of a table with a column text.
+
+    The n-grams of a text are (places, counts) of those that occur, so many short texts need little memory.
+    """
+    def occurring(text):
+        counts = ngrams(text or "")
+        places = np.flatnonzero(counts)
+        return places, counts[places]
+
     def run(batches):
         for batch in slices(batches):
-            yield make(batch, [ngrams(text or "") for text in batch.column("text").to_pylist()])
+            yield make(batch, [occurring(text) for text in batch.column("text").to_pylist()])
 
     return df.mapInArrow(run, schema)
 
@@ -124,10 +132,9 @@ def predict_languages(df: DataFrame, learn: Column, id_col: str = "doc_id", text
     draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 20)) / float(1 << 20)
     some = known.join(F.broadcast(per_language), "lang").filter(draw < fit_texts / F.col("n"))
 
-    def packed(batch, counts):
-        places = [np.flatnonzero(c) for c in counts]
-        return pa.record_batch([batch.column("lang"), pa.array([p.astype("<u2").tobytes() for p in places]),
-                                pa.array([np.minimum(c[p], 65535).astype("<u2").tobytes() for c, p in zip(counts, places)])],
+    def packed(batch, grams):
+        return pa.record_batch([batch.column("lang"), pa.array([p.astype("<u2").tobytes() for p, _ in grams]),
+                                pa.array([np.minimum(c, 65535).astype("<u2").tobytes() for _, c in grams])],
                                names=["lang", "places", "counts"])
 
     sample = _with_counts(some.select("lang", "text"), "lang string, places binary, counts binary", packed).collect()
@@ -142,13 +149,12 @@ def predict_languages(df: DataFrame, learn: Column, id_col: str = "doc_id", text
     heat = fit_temperature(np.array([x @ w[p] for p, x, _ in held]), np.array([y for _, _, y in held], int))
     model = spark.sparkContext.broadcast((idf, w, heat, languages))
 
-    def predict(batch, counts):
+    def predict(batch, grams):
         idf, w, heat, languages = model.value
         best, score = [], []
-        for c in counts:
-            places = np.flatnonzero(c)
+        for places, counts in grams:
             if len(places) and languages:
-                p = softmax(weights(places, c[places], idf) @ w[places] / heat)
+                p = softmax(weights(places, counts, idf) @ w[places] / heat)
                 best.append(languages[int(p.argmax())])
                 score.append(min(float(p.max()), 1.0))
             else:

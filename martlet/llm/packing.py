@@ -26,7 +26,7 @@ from martlet.llm.tokens import encoder, tokenizer_file
 
 SEQUENCES_A_BLOCK = 256
 LEAST_PIECE = 128
-#: Sources beyond this many largest ones share one queue.
+#: Sources without a target of their own share one queue beyond this many largest ones.
 MAX_QUEUES = 1000
 #: Rows of the (task, queue) offset table up to which it is broadcast: about 30 MB.
 BROADCAST_ROWS = 1_000_000
@@ -116,8 +116,9 @@ def pack(df: DataFrame, tokenizer: str, end_id: int, length: int = 4096, targets
     spark = df.sparkSession
     rows = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                      F.col(source_col).cast("string").alias("source"))
+    named = F.coalesce(F.col("source").isin(list(targets or ())), F.lit(False))
     largest = (rows.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-               .orderBy(F.desc("n"), "source").limit(MAX_QUEUES).collect())
+               .orderBy(named.desc(), F.desc("n"), "source").limit(MAX_QUEUES + len(targets or ())).collect())
     names = spark.createDataFrame([(r.source, i) for i, r in enumerate(largest)], "name string, queue int")
     rows = rows.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")), "left").select(
         "doc_id", "text", F.coalesce("queue", F.lit(len(largest))).alias("queue"))

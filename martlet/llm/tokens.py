@@ -4,11 +4,13 @@ Natural text repeats its words, and a token never spans the step from a
 non-space character to a space.  A text can therefore be cut at those steps,
 every distinct unit encoded once by the ``tokenizers`` library, and the ids put
 together again by array gathers.  The result equals the library's own for the
-whole text, at a fraction of its cost.
+whole text, at a fraction of its cost.  That holds for the two kinds of tokenizer
+files named below; with any other file the library encodes whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -30,6 +32,16 @@ PLAIN_PIECE = re.compile(f" ?[{LETTERS}]+|[{MARKS}]+|\n")
 #: Byte-level vocabularies write printable bytes as themselves and the rest from code point 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+#: (normalizer, pre-tokenizer) of byte-level files that keep white space ...
+SPACED = (None, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True})
+#: ... and of those that lower-case words and drop white space.
+LOWER_CASED = (
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {
+            "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]})
 #: Bytes of cached units: a worker keeps about ten times as much in all.
 CACHED_BYTES = 16 << 20
 
@@ -51,7 +63,9 @@ class UnitEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.spaced = self.tokenizer.normalizer is None
+        settings = json.loads(self.tokenizer.to_str())
+        kind = settings["normalizer"], settings["pre_tokenizer"]
+        self.spaced, self.in_units = kind == SPACED, kind in (SPACED, LOWER_CASED)
         self.tokenize_piece = self.tokenizer.model.tokenize
         self.marks = lru_cache(maxsize=4096)(lambda piece: self._piece(piece))
         self.byte_lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
@@ -69,9 +83,21 @@ class UnitEncoder:
 
         ``end_id`` is appended to every text's ids if given.
         """
+        texts = texts.cast(pa.large_string()).fill_null("")
+        ids, counts = self._by_units(texts) if self.in_units else self._whole(texts)
+        if end_id is not None:
+            ids = np.insert(ids, np.cumsum(counts), np.uint32(end_id))
+            counts = counts + 1
+        return ids, counts
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
+
+    def _by_units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.known.nbytes > CACHED_BYTES:
             self._forget()
-        texts = texts.cast(pa.large_string()).fill_null("")
         odd = np.zeros(len(texts), bool)
         if self.spaced:
             # the cut before a space is safe only after a character that is no white space
@@ -95,9 +121,6 @@ class UnitEncoder:
         ids = self._gather(units)
         if odd.any():
             ids, counts = self._with_odd(texts, odd, ids, counts)
-        if end_id is not None:
-            ids = np.insert(ids, np.cumsum(counts), np.uint32(end_id))
-            counts = counts + 1
         return ids, counts
 
     def _with_odd(self, texts, odd, ids, counts):

@@ -3,7 +3,8 @@
 Every record is a gzip member of its own.  The reader checks length and digest
 of each record.  Where a check fails it looks for the next gzip member or plain
 ``WARC/`` version line that opens a valid record, goes on from there, and
-reports the bytes in between as a gap.
+reports the bytes in between as a gap.  A member may hold many records, and those
+before a damaged part of it are kept.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from martlet.llm.store import fresh_folder, open_store, read_columns, slices, write_and_reread
 
 VERSION = b"WARC/1.1"
-OPENING = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+OPENING = re.compile(rb"\x1f\x8b\x08|" + VERSION_LINE.pattern)
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILES = "path string, n_records long"
@@ -35,6 +37,16 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def matches(told: str, payload: bytes) -> bool:
+    """Whether a labelled digest, in base 32 or hexadecimal, is that of the payload; unknown algorithms are not checked."""
+    label, _, value = told.rpartition(":")
+    algorithm = label.lower().replace("-", "") or "sha1"
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(algorithm, payload).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One gzip member: a response with its payload, or a revisit that names the page with the same payload.
 
@@ -56,7 +68,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 def parse(data: bytes, at: int) -> tuple[dict, int] | None:
     """The record that starts at ``at`` of uncompressed bytes and where it ends, or None if a check fails."""
     end = data.find(b"\r\n\r\n", at)
-    if not data.startswith(b"WARC/1.", at) or end < 0:
+    if not VERSION_LINE.match(data, at) or end < 0:
         return None
     lines = data[at:end].decode(errors="replace").split("\r\n")[1:]
     fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -66,37 +78,46 @@ def parse(data: bytes, at: int) -> tuple[dict, int] | None:
     payload = data[end + 4:end + 4 + int(size)].partition(b"\r\n\r\n")[2]
     whole = fields.get("warc-type") != "revisit"
     told = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if whole and told and told != digest(payload):
+    full_size = fields.get("warc-payload-length", "0")
+    if not full_size.isdecimal() or (whole and told and not matches(told, payload)):
         return None
     number = lambda key: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(key, ""))) else None
     return {"page_id": number("warc-record-id"), "url": fields.get("warc-target-uri"),
-            "payload_bytes": len(payload) if whole else int(fields.get("warc-payload-length", 0)),
+            "payload_bytes": len(payload) if whole else int(full_size),
             "payload_digest": told or digest(payload), "record_type": fields.get("warc-type"),
             "refers_to": number("warc-refers-to"), "payload": payload if whole else None}, end + 8 + int(size)
 
 
-def record_at(data: bytes, at: int) -> tuple[dict, int] | None:
-    """The valid record, compressed or plain, that starts at a byte of a file."""
+def records_at(data: bytes, at: int) -> tuple[list[dict | None], int] | None:
+    """What a byte of a file opens, and where that ends: one plain record, or those of a gzip member.
+
+    None stands for a damaged part between the records of a member.  A member that breaks
+    off gives the records before the damage.
+    """
     if data[at:at + 2] != b"\x1f\x8b":
-        return parse(data, at)
+        return ([found[0]], found[1]) if (found := parse(data, at)) else None
     unpacker, out, end = zlib.decompressobj(wbits=31), [], at
     try:
         while not unpacker.eof and end < len(data):
             out.append(unpacker.decompress(data[end:end + (1 << 14)]))
             end += 1 << 14
     except zlib.error:
+        pass
+    records = [r for _, _, r in salvage(b"".join(out))]
+    if not any(records):
         return None
-    if not unpacker.eof or (found := parse(b"".join(out), 0)) is None:
-        return None
-    return found[0], min(end, len(data)) - len(unpacker.unused_data)
+    return records, min(end, len(data)) - len(unpacker.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
-    """(first byte, end, record) of all that can be read of a file; the record is None for a gap."""
+    """(first byte, end, record) of all that can be read of a file; the record is None for a gap.
+
+    Records and gaps inside a gzip member have the member's bytes.
+    """
     at = 0
     while at < len(data):
         start = at
-        while (found := record_at(data, at)) is None:
+        while (found := records_at(data, at)) is None:
             following = OPENING.search(data, at + 1)
             at = following.start() if following else len(data)
             if at == len(data):
@@ -104,7 +125,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
         if at > start:
             yield start, at, None
         if found:
-            yield at, found[1], found[0]
+            for record in found[0]:
+                yield at, found[1], record
             at = found[1]
 
 

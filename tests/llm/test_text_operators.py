@@ -1,5 +1,9 @@
 """Training-data operators against brute-force versions on small rows, odd ones included."""
 
+import gzip
+import hashlib
+import json
+import os
 import re
 import zlib
 from collections import Counter
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm import (decontamination, language_id, language_model, packing, personal_data, quality, simhash,
                          token_counts, token_files, warc)
+from martlet.llm.store import read_columns
 from martlet.llm.tokens import encoder, tokenizer_file
 
 # made-up texts: the mail address, numbers and words belong to nobody
@@ -48,6 +53,18 @@ def test_encoder_equals_the_library():
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
 
 
+def test_encoder_of_a_file_with_another_normaliser(tmp_path):
+    settings = json.loads(open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8").read())
+    settings["normalizer"] = {"type": "NFC"}
+    path = tmp_path / "composed.json"
+    path.write_text(json.dumps(settings), encoding="utf-8")
+    texts = ["Cafe\u0301 au  Lait", None, "", "THE end"]
+    enc = encoder(str(path))
+    ids, counts = enc.encode(pa.array(texts), end_id=2)
+    want = [enc.tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
 def test_token_counts_with_tiny_chunks(docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     found = token_counts.count_tokens(docs, path, limit=10, chunk=20, overlap=1).collect()
@@ -83,6 +100,16 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.pack(empty, path, 2).count() == 0
 
 
+def test_packing_gives_a_small_source_its_target(spark):
+    """1,500 larger sources; the one with targets is packed first, within the first block of sequences."""
+    rows = spark.range(6000).selectExpr("id AS doc_id", "'one two three four' AS text", "concat('s', id % 1500) AS source")
+    rows = rows.unionByName(spark.createDataFrame([(9999, "word " * 600, "tiny")], rows.schema))
+    pieces = packing.pack(rows, tokenizer_file("word_bpe_49k.json"), 2, length=16, targets={"tiny": 1.0}).collect()
+    own = [r for r in pieces if r.doc_id == 9999]
+    assert sum(r.length for r in own) == 601 and max(r.sequence_id for r in own) < packing.SEQUENCES_A_BLOCK
+    assert sum(r.length for r in pieces) == 6000 * 5 + 601
+
+
 def test_repetition(docs, empty):
     found = {r.doc_id: r for r in quality.repetition(docs).collect()}
     assert found[0].n_words == found[2].n_words == 0 and not found[0].kept
@@ -202,6 +229,36 @@ def test_archives_and_salvage(spark):
     assert read[1][:2] == (len(records[0]), len(records[0]) + 47) and read[-1][1] == len(damaged)
 
 
+def test_archive_members_with_many_records():
+    """Deliberately damaged bytes between made-up records of one gzip member, and other digests."""
+    plain = [zlib.decompress(warc.record(i, "u", b"payload %d" % i, None, "2024-01-01T00:00:00Z"), 31) for i in range(4)]
+    whole = gzip.compress(b"".join(plain))
+    assert [r["page_id"] for _, _, r in warc.salvage(whole)] == [0, 1, 2, 3]
+    damaged = gzip.compress(plain[0] + b"WARC/1.1 junk" + plain[2])
+    read = list(warc.salvage(damaged + whole))
+    assert [r and r["page_id"] for _, _, r in read] == [0, None, 2, 0, 1, 2, 3] and read[1][:2] == (0, len(damaged))
+    told = b"sha1:" + warc.digest(b"payload 1").encode()
+    for label, kept in ((b"md5:" + hashlib.md5(b"payload 1").hexdigest().encode(), True), (b"md5:" + b"0" * 32, False),
+                        (b"blake9:x", True)):
+        assert [bool(r) for _, _, r in warc.salvage(plain[1].replace(told, label))] == [kept]
+    revisit = zlib.decompress(warc.record(5, "u", b"abc", 7, "2024-01-01T00:00:00Z"), 31)
+    assert [r for _, _, r in warc.salvage(revisit.replace(b"Payload-Length: 3", b"Payload-Length: x"))] == [None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_archived_pages_equal_a_plain_count(spark, data_dir, folder):
+    """Every page's payload size, digest and revisited page, by grouping equal payloads in Python."""
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no folder {root}")
+    pages = [(r.page_id, (r.html or "").encode()) for r in read_columns(spark, root, "pages", ["page_id", "html"]).collect()]
+    latest = {}
+    for i, payload in pages:
+        latest[payload] = max(latest.get(payload, i), i)
+    want = [(i, len(p), warc.digest(p), *(("revisit", latest[p]) if i < latest[p] else ("response", None))) for i, p in pages]
+    assert sorted(map(tuple, warc.page_archives(spark, root).collect()), key=str) == sorted(want, key=str)
+
+
 def test_languages(spark, empty):
     rng = np.random.default_rng(3)
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "ei"]}  # two made-up languages
