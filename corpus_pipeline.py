@@ -24,9 +24,12 @@ def _without(docs: DataFrame, find) -> DataFrame:
     The numbers are stored: made anew at each read, they would follow how the files
     are split, which changes with the executors at hand.
     """
-    numbered = write_and_reread(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    gone = write_and_reread(find(numbered.select(F.col("_row").alias("doc_id"), "text")), "dropped-rows")
-    return numbered.join(gone.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    row = "_row"
+    while row in map(str.lower, docs.columns):
+        row = "_" + row
+    numbered = write_and_reread(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    gone = write_and_reread(find(numbered.select(F.col(row).alias("doc_id"), "text")), "dropped-rows")
+    return numbered.join(gone.select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
