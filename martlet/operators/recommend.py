@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martlet.functions.ordering import with_position
 from martlet.operators.common import ntz, sales_geo, smallest_by_count
 from martlet.session import materialize, work_dir
 
@@ -24,19 +25,6 @@ log = logging.getLogger(__name__)
 PRIOR_PURCHASES = 300.0
 
 
-def places_in_order(df: DataFrame, *order) -> DataFrame:
-    """``df`` with ``place``, the row's number from 1 in the given order, found without a single-task sort."""
-    ids = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
-                      .withColumn("_id", F.monotonically_increasing_id()), "sorted")
-    part, own = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
-    # one row per task of the sort
-    before = F.sum("n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n")).select(
-        "_part", F.coalesce(before, F.lit(0)).alias("_before"))
-    return ids.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn(
-        "place", F.col("_before") + own + 1).drop("_id", "_part", "_before")
-
-
 def recommend(sales: DataFrame, until: dt.datetime, k: int = 10) -> DataFrame:
     """Up to ``k`` products per customer that it has not bought before ``until``, best first.
 
@@ -49,8 +37,8 @@ def recommend(sales: DataFrame, until: dt.datetime, k: int = 10) -> DataFrame:
     products = bought.groupBy("product", "category_2").agg(F.sum("n").alias("n")).groupBy("product").agg(
         smallest_by_count("category_2").alias("kind"), F.sum("n").alias("sold"))
     order = [F.desc("sold"), F.asc("product")]
-    ranked = places_in_order(products, *order).withColumnRenamed("place", "overall")
-    ranked = materialize(places_in_order(ranked, F.asc("kind"), *order), "products")
+    ranked = with_position(products, order, "overall")
+    ranked = materialize(with_position(ranked, [F.asc("kind"), *order], "place"), "products")
     kinds = ranked.groupBy("kind").agg(F.min("place").alias("first"), F.max("place").alias("last"),
                                        F.sum("sold").alias("kind_sold"))
     pairs = materialize(bought.groupBy("customer", "product").agg(F.sum("n").alias("n")).join(
@@ -59,7 +47,7 @@ def recommend(sales: DataFrame, until: dt.datetime, k: int = 10) -> DataFrame:
     tastes = pairs.groupBy("customer", "kind").agg(F.count(F.lit(1)).alias("owned"), F.sum("n").alias("n"))
     customers = tastes.groupBy("customer").agg(F.sum("owned").alias("owned"), F.sum("n").alias("n_all"))
     # of a list's first owned + k products at least k are new to the customer
-    overall = customers.select("customer", F.explode(F.sequence(F.lit(1), F.col("owned") + k)).alias("overall")).join(
+    overall = customers.select("customer", F.explode(F.sequence(F.lit(0), F.col("owned") + k - 1)).alias("overall")).join(
         ranked.select("overall", "product"), "overall").select("customer", "product")
     stops = F.least(F.col("first") + F.col("owned") + k - 1, F.col("last"))
     by_kind = tastes.alias("t").join(kinds.alias("c"), F.col("t.kind").eqNullSafe(F.col("c.kind")))
