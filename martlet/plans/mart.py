@@ -179,7 +179,7 @@ class WatermarkLog:
         self.spark, self.path = spark, path
 
     def current(self):
-        if not _written_exists(self.spark, self.path):
+        if not folder_exists(self.spark, self.path):
             return None
         row = self.spark.read.parquet(self.path).agg(F.max("watermark")).first()
         return row[0]
@@ -191,7 +191,7 @@ class WatermarkLog:
             .coalesce(1).write.mode("append").parquet(self.path)
 
 
-def _written_exists(spark: SparkSession, folder: str) -> bool:
+def folder_exists(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
