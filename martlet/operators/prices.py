@@ -27,31 +27,26 @@ def histogram(df: DataFrame, width=10.00, column: str = "item_price") -> DataFra
                  F.coalesce(F.sum("item_cnt"), F.lit(0)).cast("bigint").alias("units")))
 
 
-def _quartiles(df: DataFrame, group: str, value: str = "item_price") -> DataFrame:
-    v = F.col(value).cast("double")
-    return df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(v).alias("min"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
-        F.max(v).alias("max"),
-        F.avg(v).alias("mean"))
-
-
 def box_plot(df: DataFrame, group: str = "category_1") -> DataFrame:
-    """Five-number summary, mean and outlier count of unit prices per group."""
-    priced = df.filter(F.col("item_price").isNotNull())
-    stats = _quartiles(priced, group).select(
-        group, "n", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"), "max", "mean")
-    fences = stats.select(F.col(group).alias("_g"), "q1", "q3")
+    """Five-number summary, mean and outlier count of unit prices per group.
+
+    Rows are first reduced to the number of rows per group and price, so that no task
+    has to hold all rows of a large group.
+    """
+    prices = df.filter(F.col("item_price").isNotNull()).groupBy(F.col(group).alias("_g"), "item_price").agg(
+        F.count(F.lit(1)).alias("_n"))
     price = F.col("item_price").cast("double")
+    stats = prices.groupBy("_g").agg(
+        F.sum("_n").alias("n"), F.min(price).alias("min"), F.percentile(price, [0.25, 0.5, 0.75], F.col("_n")).alias("_q"),
+        F.max(price).alias("max"), (F.sum(price * F.col("_n")) / F.sum("_n")).alias("mean")).select(
+            "_g", "n", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max", "mean")
     iqr = F.col("q3") - F.col("q1")
-    outliers = (priced.select(group, "item_price")
-                .join(fences, F.col(group).eqNullSafe(F.col("_g")))
-                .groupBy("_g").agg(F.count(F.when((price < F.col("q1") - 1.5 * iqr)
-                                                  | (price > F.col("q3") + 1.5 * iqr), 1)).alias("outliers")))
-    return (stats.join(outliers, stats[group].eqNullSafe(outliers["_g"]))
-            .select(group, "n", "min", "q1", "median", "q3", "max", "mean", "outliers"))
+    outside = (price < F.col("q1") - 1.5 * iqr) | (price > F.col("q3") + 1.5 * iqr)
+    fences = stats.select(F.col("_g").alias("_f"), "q1", "q3")
+    outliers = prices.join(fences, F.col("_g").eqNullSafe(F.col("_f"))).groupBy("_f").agg(
+        F.coalesce(F.sum(F.when(outside, F.col("_n"))), F.lit(0)).alias("outliers"))
+    return stats.join(outliers, F.col("_g").eqNullSafe(F.col("_f"))).select(
+        F.col("_g").alias(group), "n", "min", "q1", "median", "q3", "max", "mean", "outliers")
 
 
 def iqr_outliers(df: DataFrame, group: str = "product", min_rows: int = 4) -> DataFrame:

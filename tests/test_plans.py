@@ -3,7 +3,7 @@
 import datetime as dt
 
 from martlet.functions import filters as flt
-from martlet.operators import customers, explore, olap, timeseries
+from martlet.operators import customers, explore, olap, prices, timeseries
 from martlet.operators.explore import Chart, drill_by
 from martlet.sources.files import read_table
 
@@ -67,3 +67,19 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", zone)
     for job, a, b in zip(jobs, utc, other):
         assert a == b, job.__name__
+
+
+def first_steps(df) -> set[str]:
+    """The operators that first take in the source rows, past mere projections and filters."""
+    found, above = set(), []
+    for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines():
+        name = line.lstrip(" :+-")
+        depth = len(line) - len(name)
+        above = [a for a in above if a[0] < depth] + [(depth, name.split()[0])]
+        if "Relation" in name.split()[0]:
+            found.add([n for _, n in above[:-1] if n not in ("Project", "Filter")][-1])
+    return found
+
+
+def test_box_plot_counts_prices_before_it_joins(spark, sf0001):
+    assert first_steps(prices.box_plot(read_table(spark, sf0001, "sales_geo"))) == {"Aggregate"}
