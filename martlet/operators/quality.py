@@ -13,9 +13,13 @@ from martlet.schemas import RAW_COLUMNS, TEXT_COLUMNS
 
 
 def duplicate_rows(df: DataFrame, columns=None) -> DataFrame:
-    """Groups of identical rows (NULL equal to NULL) occurring more than once, with ``copies``."""
+    """Groups of identical rows (NULL equal to NULL) occurring more than once, with ``copies``.
+
+    Most rows are unique, so they are dealt out before they are counted: counting
+    them where they are read would hold each task's whole input in memory.
+    """
     columns = list(columns or df.columns)
-    return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (df.repartition(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from martlet.functions import filters as flt
-from martlet.operators import customers, explore, olap, prices, timeseries
+from martlet.operators import customers, explore, olap, prices, quality, timeseries
 from martlet.operators.explore import Chart, drill_by
 from martlet.sources.files import read_table
 
@@ -83,3 +83,7 @@ def first_steps(df) -> set[str]:
 
 def test_box_plot_counts_prices_before_it_joins(spark, sf0001):
     assert first_steps(prices.box_plot(read_table(spark, sf0001, "sales_geo"))) == {"Aggregate"}
+
+
+def test_rows_are_dealt_out_before_copies_are_counted(spark, sf0001):
+    assert first_steps(quality.duplicate_rows(read_table(spark, sf0001, "sales_geo"))) == {"RepartitionByExpression"}
