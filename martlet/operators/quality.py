@@ -59,14 +59,14 @@ def quarantined(df: DataFrame) -> DataFrame:
 def split_by_domain_rules(df: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write failing rows (with reasons) and passing rows in one pass over the input.
 
-    Both land in one dataset partitioned by ``quarantined``, so the source is
-    scanned once; returns (quarantine, clean) read back from it.
+    Both land in one dataset, told apart by its column ``quarantined``, so the source
+    is scanned once and no task sorts its rows; returns (quarantine, clean) read back from it.
     """
     spark = df.sparkSession
     marked = with_reasons(df).withColumn("quarantined", F.size("reasons") > 0)
-    marked.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    marked.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    flag = F.col("quarantined").cast("boolean")
+    flag = F.col("quarantined")
     bad = stored.filter(flag).drop("quarantined")
     good = stored.filter(~flag).drop("quarantined", "reasons")
     return bad, good

@@ -76,6 +76,12 @@ def test_quarantine_and_clean_rows_partition_the_input(spark, sf001):
     assert good.columns == sales.columns
 
 
+def test_quarantine_is_written_without_sorting_rows_into_folders(spark, sf0001):
+    path = work_dir(spark, "domains")
+    quality.split_by_domain_rules(read_table(spark, sf0001, "sales_geo"), path)
+    assert not [name for name in os.listdir(path) if "=" in name]
+
+
 def test_nightly_run_resumes_at_the_first_unfinished_stage(spark, sf001):
     landing = read_table(spark, sf001, "sales_landing")
     batches = read_table(spark, sf001, "load_batches")
