@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.common import sales_geo, smallest_by_count
-from martlet.session import work_dir
+from martlet.session import materialize, work_dir
 
 DIMENSIONS = {"product": ("product", "category_1", "category_2"), "place": ("city", "region"), "customer": ("customer",)}
 LABELS = [c for columns in DIMENSIONS.values() for c in columns]
@@ -22,22 +22,32 @@ BROADCAST_SPELLINGS = 500_000
 
 
 def trimmed(column: str) -> Column:
-    return F.nullif(F.regexp_replace(column, r"^[ \t\r\n]+|[ \t\r\n]+\z", ""), F.lit(""))
-
-
-def standard_labels(sales: DataFrame) -> DataFrame:
-    """``sales`` with one spelling for each label of the dimension columns."""
-    sales = sales.withColumns({c: trimmed(c) for c in LABELS})
-    out = sales
-    for c in LABELS:
-        spelled = sales.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias("_own")).agg(F.count(F.lit(1)).alias("n"))
-        main = spelled.groupBy(F.lower("_own").alias("_low")).agg(
-            smallest_by_count("_own").alias("_main"), F.count(F.lit(1)).alias("_spellings")).filter("_spellings > 1")
-        # only labels with several spellings are looked up
-        other = spelled.withColumn("_low", F.lower("_own")).join(main, "_low").filter("_own <> _main").select("_own", "_main")
-        if other.count() <= BROADCAST_SPELLINGS:
-            other = F.broadcast(other)
-        out = out.join(other, F.col(c) == F.col("_own"), "left").withColumn(c, F.coalesce("_main", c)).drop("_own", "_main")
+    return F.nullif(F.btrim(column, F.lit(" \t\r\n")), F.lit(""))
+
+
+def other_spellings(sales: DataFrame) -> dict[str, DataFrame]:
+    """For each dimension column, the labels to replace (``_own``) and what replaces them (``_main``).
+
+    Labels are counted in one pass over the sales and stored, as every table of the schema needs them.
+    """
+    counts = materialize(sales.select(*[trimmed(c).alias(c) for c in LABELS]).unpivot([], LABELS, "_column", "_own")
+                         .filter("_own IS NOT NULL").groupBy("_column", "_own").agg(F.count(F.lit(1)).alias("n")), "labels")
+    counts = counts.withColumn("_low", F.lower("_own"))
+    main = counts.groupBy("_column", "_low").agg(
+        smallest_by_count("_own").alias("_main"), F.count(F.lit(1)).alias("_spellings")).filter("_spellings > 1")
+    # only labels with several spellings are looked up
+    others = materialize(counts.join(main, ["_column", "_low"]).filter("_own <> _main").select("_column", "_own", "_main"), "spellings")
+    sizes = dict(others.groupBy("_column").count().collect())
+    found = {c: others.filter(F.col("_column") == c).select("_own", "_main") for c in LABELS}
+    return {c: F.broadcast(df) if sizes.get(c, 0) <= BROADCAST_SPELLINGS else df for c, df in found.items()}
+
+
+def standard_labels(rows: DataFrame, spellings: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with one spelling for each label of the dimension columns that they have."""
+    labels = [c for c in LABELS if c in rows.columns]
+    out = rows.withColumns({c: trimmed(c) for c in labels})
+    for c in labels:
+        out = out.join(spellings[c], F.col(c) == F.col("_own"), "left").withColumn(c, F.coalesce("_main", c)).drop("_own", "_main")
     return out
 
 
@@ -55,11 +65,12 @@ def build_star(sales: DataFrame, folder: str) -> DataFrame:
     spark = sales.sparkSession
     path = lambda name: os.path.join(folder, name)
     keys = {f"{d}_key": member_key(columns) for d, columns in DIMENSIONS.items()}
-    standard = standard_labels(sales).withColumns(keys)
-    standard.drop(*LABELS).write.parquet(path("fact"))
+    spellings = other_spellings(sales)
+    standard_labels(sales, spellings).withColumns(keys).drop(*LABELS).write.parquet(path("fact"))
     fact = spark.read.parquet(path("fact"))
     for d, columns in DIMENSIONS.items():
-        standard.select(f"{d}_key", *columns).distinct().write.parquet(path(f"dim_{d}"))
+        labels = standard_labels(sales.select(*columns).distinct(), spellings)
+        labels.select(keys[f"{d}_key"].alias(f"{d}_key"), *columns).distinct().write.parquet(path(f"dim_{d}"))
         members = spark.read.parquet(path(f"dim_{d}"))
         if not members.groupBy(f"{d}_key").count().filter("count > 1").isEmpty():
             raise ValueError(f"two members of the {d} dimension share a key")

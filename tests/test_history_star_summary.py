@@ -57,6 +57,12 @@ def test_outer_spaces_change_no_member(spark, tmp_path):
     assert first == second and len(first) == 8
 
 
+def test_labels_are_counted_once_for_all_tables_of_the_schema(spark):
+    spellings = star.other_spellings(edge_frame(spark))
+    sources = [df._jdf.queryExecution().optimizedPlan().toString() for df in spellings.values()]
+    assert set(spellings) == set(star.LABELS) and not any("Aggregate" in text for text in sources)
+
+
 def test_price_before_each_sale(spark, folder):
     check(asof.run_price_as_of_sale(spark, folder), folder, asof.PREVIOUS_PRICE_SQL)
 
