@@ -5,6 +5,7 @@ import datetime as dt
 from martlet.functions import filters as flt
 from martlet.operators import customers, explore, olap, prices, quality, timeseries
 from martlet.operators.explore import Chart, drill_by
+from martlet.plans import alerts
 from martlet.sources.files import read_table
 
 
@@ -87,3 +88,8 @@ def test_box_plot_counts_prices_before_it_joins(spark, sf0001):
 
 def test_rows_are_dealt_out_before_copies_are_counted(spark, sf0001):
     assert first_steps(quality.duplicate_rows(read_table(spark, sf0001, "sales_geo"))) == {"RepartitionByExpression"}
+
+
+def test_alert_groups_are_computed_once(spark, sf0001):
+    """The rules and the search for rules without rows read stored groups, not the sales."""
+    assert "Generate" not in plan(alerts.run_evaluate_alert_rules(spark, sf0001))
