@@ -23,6 +23,17 @@ log = logging.getLogger(__name__)
 #: Purchases of an average customer that are mixed into each customer's own shares, so that a
 #: few chance purchases do not outweigh what sells.
 PRIOR_PURCHASES = 300.0
+#: The list of all products, beside those of the subcategories.
+ALL = -1
+#: Products at the top of each list that go to every task; customers who own more look them up by a join.
+LIST_TOP = 256
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Each customer's ``k`` best products of (customer, overall, score), each product by its highest score."""
+    order = Window.partitionBy("customer").orderBy(F.desc("score"), F.asc("overall"))
+    return found.groupBy("customer", "overall").agg(F.max("score").alias("score")).withColumn(
+        "rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
 def recommend(sales: DataFrame, until: dt.datetime, k: int = 10) -> DataFrame:
@@ -39,31 +50,45 @@ def recommend(sales: DataFrame, until: dt.datetime, k: int = 10) -> DataFrame:
     order = [F.desc("sold"), F.asc("product")]
     ranked = with_position(products, order, "overall")
     ranked = materialize(with_position(ranked, [F.asc("kind"), *order], "place"), "products")
-    kinds = ranked.groupBy("kind").agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                                       F.sum("sold").alias("kind_sold"))
-    pairs = materialize(bought.groupBy("customer", "product").agg(F.sum("n").alias("n")).join(
-        ranked.select("product", "kind"), "product"), "pairs")
+    total = ranked.agg(F.sum("sold")).first()[0] or 1
 
-    tastes = pairs.groupBy("customer", "kind").agg(F.count(F.lit(1)).alias("owned"), F.sum("n").alias("n"))
-    customers = tastes.groupBy("customer").agg(F.sum("owned").alias("owned"), F.sum("n").alias("n_all"))
+    # one list of products per subcategory, named by the place of its first, and one of them all
+    kinds = ranked.groupBy("kind").agg(F.min("place").alias("list"), F.sum("sold").alias("kind_sold"))
+    placed = ranked.alias("r").join(F.broadcast(kinds.alias("c")), F.col("r.kind").eqNullSafe(F.col("c.kind"))).select(
+        "product", "overall", "sold", "kind_sold", "list", (F.col("place") - F.col("list")).alias("at"))
+    in_both = F.explode(F.array(F.struct("list", "at"), F.struct(F.lit(ALL).alias("list"), F.col("overall").alias("at"))))
+    lists = placed.select("overall", "sold", in_both.alias("_l")).select("_l.*", "overall", "sold")
+
+    # all that follows up to the customer's best products stays in the customer's partition
+    owned = bought.join(placed.drop("sold"), "product").select("customer", "n", "overall", "kind_sold", "list", "at").repartition(
+        "customer").groupBy("customer", "overall", "kind_sold", "list", "at").agg(F.sum("n").alias("n"))
+    tastes = owned.select("customer", "n", "kind_sold", in_both.alias("_l")).groupBy("customer", "_l.list").agg(
+        F.collect_list("_l.at").alias("owned"), F.sum("n").alias("n"), F.max("kind_sold").alias("kind_sold"))
+    n_all = F.max(F.when(F.col("list") == ALL, F.col("n"))).over(Window.partitionBy("customer"))
+    lift = F.when(F.col("list") == ALL, 0.0).otherwise(F.col("n") * total / F.col("kind_sold"))
+    tastes = tastes.select("customer", "list", "owned", lift.alias("lift"), n_all.alias("n_all"))
+    score = lambda sold: sold * (F.col("lift") + PRIOR_PURCHASES) / (F.col("n_all") + PRIOR_PURCHASES)
     # of a list's first owned + k products at least k are new to the customer
-    overall = customers.select("customer", F.explode(F.sequence(F.lit(0), F.col("owned") + k - 1)).alias("overall")).join(
-        ranked.select("overall", "product"), "overall").select("customer", "product")
-    stops = F.least(F.col("first") + F.col("owned") + k - 1, F.col("last"))
-    by_kind = tastes.alias("t").join(kinds.alias("c"), F.col("t.kind").eqNullSafe(F.col("c.kind")))
-    by_kind = by_kind.select("customer", F.explode(F.sequence("first", stops)).alias("place")).join(
-        ranked.select("place", "product"), "place").select("customer", "product")
-    new = overall.unionByName(by_kind).distinct().join(pairs, ["customer", "product"], "left_anti")
-
-    total = ranked.agg(F.sum("sold")).first()[0] or 1
-    own = tastes.alias("t").join(kinds.alias("c"), F.col("t.kind").eqNullSafe(F.col("c.kind"))).select(
-        "customer", F.col("t.kind").alias("own_kind"), (F.col("n") * total / F.col("kind_sold")).alias("lift"))
-    scored = new.join(ranked.select("product", "kind", "sold"), "product").join(customers, "customer").alias("r").join(
-        own.alias("o"), (F.col("r.customer") == F.col("o.customer")) & F.col("kind").eqNullSafe(F.col("own_kind")), "left")
-    scored = scored.select("r.customer", "product", "sold", (
-        F.col("sold") * (F.coalesce("lift", F.lit(0.0)) + PRIOR_PURCHASES) / (F.col("n_all") + PRIOR_PURCHASES)).alias("score"))
-    best = Window.partitionBy("customer").orderBy(F.desc("score"), *order)
-    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("customer", "rank", "product")
+    reach = F.size("owned") + k
+    new = lambda length: F.slice(F.array_except(
+        F.sequence(F.lit(0).cast("bigint"), F.least(reach, length).cast("bigint") - 1), "owned"), 1, k)
+
+    tops = lists.filter(F.col("at") < LIST_TOP).groupBy("list").agg(
+        F.array_sort(F.collect_list(F.struct("at", "overall", "sold"))).alias("top"))
+    near = tastes.filter(reach <= LIST_TOP).join(F.broadcast(tops), "list").withColumn("new", new(F.size("top"))).select(
+        "customer", F.transform("new", lambda at: F.struct(
+            F.get("top", at.cast("int"))["overall"].alias("overall"),
+            score(F.get("top", at.cast("int"))["sold"]).alias("score"))).alias("new"))
+    # k products of one list set a mark that the best products of the other lists must reach
+    mark = F.max(F.get("new", F.lit(k - 1))["score"]).over(Window.partitionBy("customer"))
+    near = near.withColumn("mark", F.coalesce(mark, F.lit(0.0))).select("customer", F.explode(
+        F.filter("new", lambda p: p["score"] >= F.col("mark"))).alias("_p")).select("customer", "_p.*")
+    lengths = lists.groupBy("list").agg(F.count(F.lit(1)).alias("length"))
+    far = tastes.filter(reach > LIST_TOP).join(F.broadcast(lengths), "list").select(
+        "customer", "list", "lift", "n_all", F.explode(new(F.col("length"))).alias("at")).join(lists, ["list", "at"]).select(
+            "customer", "overall", score(F.col("sold")).alias("score"))
+    found = _best(_best(near, k).drop("rank").unionByName(far), k)
+    return found.join(ranked.select("overall", "product"), "overall").select("customer", "rank", "product")
 
 
 def hits(found: DataFrame, sales: DataFrame, start: dt.datetime, end: dt.datetime) -> int:

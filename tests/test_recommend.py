@@ -1,6 +1,7 @@
 """Recommendations against a score of every product for every customer."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from martlet.operators import recommend
 from martlet.operators.common import ntz
 from martlet.sources.files import read_table
+from tests.test_plans import plan
 
 CUT = dt.datetime(2026, 4, 2)
 
@@ -47,6 +49,18 @@ def test_best_products_of_the_whole_catalogue(spark, sf0001, k):
     assert found == best_of_all(sales, k)
 
 
+@pytest.mark.parametrize("top", [1, 30])
+def test_customers_who_own_more_than_the_top_of_a_list(spark, sf0001, monkeypatch, top):
+    monkeypatch.setattr(recommend, "LIST_TOP", top)
+    test_best_products_of_the_whole_catalogue(spark, sf0001, 10)
+
+
+def test_candidates_are_not_dealt_out_by_product(spark, sf0001):
+    """A customer has many candidates; they are scored where its purchases are."""
+    text = plan(recommend.recommend(read_table(spark, sf0001, "sales_geo"), CUT))
+    assert "Exchange" in text and not re.search(r"hashpartitioning\(customer#\d+, product#\d+", text)
+
+
 def test_more_hits_than_best_sellers(spark, sf001):
     sales = read_table(spark, sf001, "sales_geo")
     found = recommend.run_recommend_products(spark, sf001)
