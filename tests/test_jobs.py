@@ -50,6 +50,17 @@ def test_dashboard_export_replaces_the_same_run_date(spark, sf001):
     assert sorted(folders) == sorted({f"dashboard={r[0]}" for r in specs.select("dashboard").collect()})
 
 
+def test_groups_beyond_a_row_limit_are_not_stored(spark, sf001, tmp_path):
+    stages = os.path.dirname(work_dir(spark, "stage"))
+    stored = lambda: sorted(os.path.join(d, f) for d, _, files in os.walk(stages) for f in files)
+    before, specs = stored(), read_table(spark, sf001, "chart_specs")
+    tables = {name: read_table(spark, sf001, name) for name in ("sales_geo", "sales_flat")}
+    n = reports.refresh_charts(specs, tables).count()
+    assert stored() == before
+    assert reports.export_dashboards(specs, tables, str(tmp_path), dt.date(2026, 7, 1)).count() == n > 0
+    assert stored() == before
+
+
 def test_chart_naming_a_missing_column_is_skipped(spark, sf001):
     tables = {"sales_geo": read_table(spark, sf001, "sales_geo"),
               "sales_flat": read_table(spark, sf001, "sales_flat")}
