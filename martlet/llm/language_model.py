@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from martlet.llm.language_id import id_remainder
 from martlet.llm.store import read_columns, slices, write_and_reread
@@ -31,6 +32,8 @@ WIDTH = 32
 #: Frequent subwords with a class of their own, and groups of the others.
 SINGLE, GROUPS = 160, 64
 CLASSES = SINGLE + GROUPS
+#: Branches that the classes and the end of a text are dealt to, each with as many classes as there are branches.
+BRANCHES = 15
 #: Shares of the training texts; after each, the weights that the partitions have fitted are averaged.
 ROUNDS = 4
 #: Partitions that add up fitted weights before the driver does.
@@ -66,70 +69,123 @@ def times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 class Attention:
-    """One causal self-attention layer with a residual, over class embeddings."""
+    """One causal self-attention layer with a residual, over class embeddings.
+
+    A class is chosen in two steps, first its branch and then its place in the branch, each by
+    a softmax over the layer's output.  That gives every class a probability of its own, but a
+    known class needs the logits of one branch only.
+
+    Keys, queries and values are linear in the embeddings, so their weights are multiplied
+    with each other instead of with every position.
+    """
 
     def __init__(self, seed: int = 11):
         rng = np.random.default_rng(seed)
-        make = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-        self.p = {"embed": make(CLASSES + 1, WIDTH), "place": make(2 * STEP, WIDTH) * np.float32(0.1),
-                  "q": make(WIDTH, WIDTH), "k": make(WIDTH, WIDTH), "v": make(WIDTH, WIDTH),
-                  "out": make(2 * WIDTH, CLASSES + 1), "bias": np.zeros(CLASSES + 1, np.float32)}
-        self.hidden = np.triu(np.full((2 * STEP, 2 * STEP), -1e9, np.float32), 1)[STEP:]
+        make = lambda scale, *shape: (rng.standard_normal(shape) / np.sqrt(scale)).astype(np.float32)
+        self.p = {"embed": make(CLASSES, CLASSES + 1, WIDTH), "place": make(200 * STEP, 2 * STEP, WIDTH),
+                  "q": make(WIDTH, WIDTH, WIDTH), "k": make(WIDTH, WIDTH, WIDTH), "v": make(WIDTH, WIDTH, WIDTH),
+                  # of the branches, then of each branch's classes
+                  "out": make(2 * WIDTH, 1 + BRANCHES, BRANCHES, 2 * WIDTH + 1)}
+        self.p["out"][..., -1] = 0  # the bias
+        #: by key and position: later keys are hidden
+        self.hidden = np.tril(np.full((2 * STEP, 2 * STEP), -1e9, np.float32), -1)[:, STEP:]
 
     def forward(self, inputs: np.ndarray, known: np.ndarray) -> tuple:
+        """Each scored position's embedding, the mean one that it attends to and a 1; and what the gradients need."""
         p = self.p
-        x = p["embed"][inputs] + p["place"]
-        q, k, v = times(x[:, STEP:], p["q"]), times(x, p["k"]), times(x, p["v"])
-        a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5)
-        a += self.hidden  # padding and other texts are hidden too; a position always sees itself
-        a += np.where(known, np.float32(0), np.float32(-1e4))[:, None, :]
-        np.exp(a - a.max(-1, keepdims=True), out=a)
-        a /= a.sum(-1, keepdims=True)
-        h = np.concatenate([x[:, STEP:], a @ v], axis=-1)
-        logits = times(h, p["out"])
-        logits += p["bias"]
-        logits -= logits.max(-1, keepdims=True)
-        return logits, (x, q, k, v, a, h)
+        x = p["embed"].take(inputs, 0)
+        x += p["place"]
+        q = times(x[:, STEP:], p["q"] @ p["k"].T * np.float32(WIDTH ** -0.5))
+        a = x @ np.ascontiguousarray(q.transpose(0, 2, 1))
+        a += self.hidden
+        a[~known] = -1e4  # padding and other texts
+        a -= a.max(1, keepdims=True)
+        np.exp(a, out=a)
+        total = a.sum(1)[..., None]
+        h = np.ones((len(x), STEP, 2 * WIDTH + 1), np.float32)
+        h[..., :WIDTH] = x[:, STEP:]
+        np.divide(a.transpose(0, 2, 1) @ x, total, out=h[..., WIDTH:-1])
+        return h, (x, q, a, total)
+
+    def choices(self, h: np.ndarray, targets: np.ndarray) -> tuple:
+        """Logits by choice and position, first of the branches and then in the target's branch, for sorted ``targets``.
+
+        Also the chosen ones, the weights, and each branch's positions.
+        """
+        out = self.p["out"]
+        weights = np.concatenate([out[..., :WIDTH], times(out[..., WIDTH:-1], self.p["v"].T), out[..., -1:]], axis=-1)
+        ends = np.searchsorted(targets, np.arange(BRANCHES + 1) * BRANCHES).tolist()
+        parts = [(i + 1, slice(a, b)) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        logits = np.empty((BRANCHES, 2, len(h)), np.float32)
+        logits[:, 0] = weights[0] @ h.T
+        for i, rows in parts:
+            logits[:, 1, rows] = weights[i] @ h[rows].T
+        logits = logits.reshape(BRANCHES, -1)
+        logits -= logits.max(0)
+        return logits, (np.concatenate(np.divmod(targets, BRANCHES)), np.arange(2 * len(h))), weights, parts
 
     def log_likelihood(self, inputs: np.ndarray, known: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        logits, _ = self.forward(inputs, known)
-        own = np.take_along_axis(logits, targets[..., None], -1)[..., 0]
-        return own - np.log(np.exp(logits, out=logits).sum(-1))
+        order = np.argsort(targets.astype(np.int16), axis=None, kind="stable")
+        h = self.forward(inputs, known)[0].reshape(-1, 2 * WIDTH + 1).take(order, 0)
+        logits, chosen, _, _ = self.choices(h, targets.ravel()[order])
+        found, result = logits[chosen], np.empty(len(order), np.float32)
+        found -= np.log(np.exp(logits, out=logits).sum(0))
+        result[order] = found.reshape(2, -1).sum(0)
+        return result.reshape(targets.shape)
 
     def gradients(self, inputs: np.ndarray, known: np.ndarray, targets: np.ndarray, weight: np.ndarray) -> dict:
-        p, (logits, (x, q, k, v, a, h)) = self.p, self.forward(inputs, known)
-        d = np.exp(logits)
-        d /= d.sum(-1, keepdims=True)
-        np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], -1) - 1, -1)
-        d *= weight[..., None] / max(weight.sum(), 1)
+        p, (h, (x, q, a, total)) = self.p, self.forward(inputs, known)
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        g = {"out": flat(h).T @ flat(d), "bias": flat(d).sum(0)}
-        dh = times(d, p["out"].T)
-        dx, mixed = np.zeros_like(x), dh[..., WIDTH:]
-        dx[:, STEP:] = dh[..., :WIDTH]
-        dv, da = a.transpose(0, 2, 1) @ mixed, mixed @ v.transpose(0, 2, 1)
-        da = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
-        dq, dk = da @ k, da.transpose(0, 2, 1) @ q
-        g["q"], g["k"], g["v"] = flat(x[:, STEP:]).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
-        dx[:, STEP:] += dq @ p["q"].T
-        dx += dk @ p["k"].T + dv @ p["v"].T
-        g["place"], g["embed"] = dx.sum(0), np.zeros_like(p["embed"])
-        np.add.at(g["embed"], inputs, dx)
+        order = np.argsort(targets.astype(np.int16), axis=None, kind="stable")
+        by_target, share = flat(h).take(order, 0), np.tile(weight.ravel()[order] / max(weight.sum(), 1), 2)
+        d, chosen, weights, parts = self.choices(by_target, targets.ravel()[order])
+        np.exp(d, out=d)
+        d *= share / d.sum(0)
+        d[chosen] -= share
+        d = d.reshape(BRANCHES, 2, -1)
+        dout, back = np.zeros_like(weights), d[:, 0].T @ weights[0]
+        dout[0] = d[:, 0] @ by_target
+        for i, rows in parts:
+            dout[i] = d[:, 1, rows] @ by_target[rows]
+            back[rows] += d[:, 1, rows].T @ weights[i]
+        dh, mixed = np.empty_like(h), dout[..., WIDTH:-1]
+        flat(dh)[order] = back
+        g = {"out": np.concatenate([dout[..., :WIDTH], times(mixed, p["v"]), dout[..., -1:]], axis=-1),
+             "v": flat(mixed).T @ flat(p["out"][..., WIDTH:-1])}
+        dz = dh[..., WIDTH:-1] / total
+        da = x @ np.ascontiguousarray(dz.transpose(0, 2, 1))
+        da -= np.einsum("bij,bij->bi", dz, h[..., WIDTH:-1])[:, None]
+        da *= a
+        dx = a @ dz
+        dx += da @ q
+        dq, scale = da.transpose(0, 2, 1) @ x, np.float32(WIDTH ** -0.5)
+        dx[:, STEP:] += times(dq, p["k"] @ p["q"].T * scale)
+        dx[:, STEP:] += dh[..., :WIDTH]
+        both = flat(x[:, STEP:]).T @ flat(dq) * scale
+        g["q"], g["k"], g["place"], g["embed"] = both @ p["k"], both.T @ p["q"], dx.sum(0), np.zeros_like(p["embed"])
+        order = np.argsort(inputs.astype(np.int16), axis=None, kind="stable")
+        seen = inputs.ravel()[order]
+        first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
+        g["embed"][seen[first]] = np.add.reduceat(flat(dx).take(order, 0), first)
         return g
 
     def fit(self, chunks: Iterator[tuple], rate: float, batch: int = 32) -> int:
         """One pass of Adam over chunks of windows, shuffled in each; returns the number of positions."""
-        mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+        flat = np.concatenate([v.ravel() for v in self.p.values()])
+        parts = np.split(flat, np.cumsum([v.size for v in self.p.values()])[:-1])
+        self.p = {k: part.reshape(v.shape) for (k, v), part in zip(self.p.items(), parts)}  # views of ``flat``
+        mean, square = np.zeros_like(flat), np.zeros_like(flat)
         rng, t, seen = np.random.default_rng(5), 0, 0
         for inputs, known, targets, weight in chunks:
             order = rng.permutation(len(inputs))
             seen += int(weight.sum(dtype=float))
             for a in range(0, len(order), batch):
                 at, t = order[a:a + batch], t + 1
-                for k, g in self.gradients(inputs[at], known[at], targets[at], weight[at]).items():
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.p[k] -= (rate * mean[k] / (1 - 0.9 ** t) / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
+                found = self.gradients(inputs[at], known[at], targets[at], weight[at])
+                g = np.concatenate([found[k].ravel() for k in self.p])
+                mean += 0.1 * (g - mean)
+                square += 0.01 * (g * g - square)
+                flat -= rate / (1 - 0.9 ** t) * mean / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
         return seen
 
 
@@ -149,7 +205,7 @@ def count_company(encoded: DataFrame, own: np.ndarray) -> np.ndarray:
         for ids, lengths in texts_of(batches):
             stream = np.insert(ids, np.cumsum(lengths), len(own) - 1)  # two ends keep texts apart
             for shift, side in ((1, 0), (2, 0), (-1, 1), (-2, 1)):
-                np.add.at(company, stream * width + side * (SINGLE + 1) + own[np.roll(stream, shift)], 1)
+                np.add.at(company, stream * width + side * (SINGLE + 1) + own[np.roll(stream, shift)], np.int32(1))
         at = np.flatnonzero(company)
         for a in range(0, len(at), 1 << 18):
             part = at[a:a + (1 << 18)]
@@ -168,6 +224,18 @@ def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         yield np.frombuffer(b"".join(texts), "<u4").astype(np.int64), np.array([len(x) // 4 for x in texts], np.int64)
 
 
+def like_neighbours(company: np.ndarray, counts: np.ndarray, groups: int) -> np.ndarray:
+    """How near each row of ``company`` is to each group: k-means by the shares of the neighbours, from the most frequent rows."""
+    x = np.sqrt(company / company.sum(1, keepdims=True))
+    centres = x[np.argsort(-counts, kind="stable")[:groups]]
+    for _ in range(8):
+        near = x @ centres.T - (centres ** 2).sum(1) / 2
+        nearest = near.argmax(1)
+        for i in np.unique(nearest):
+            centres[i] = np.average(x[nearest == i], axis=0, weights=1 + counts[nearest == i])
+    return near
+
+
 def group_subwords(counts: np.ndarray, company: np.ndarray) -> np.ndarray:
     """A class for each subword: its own for the most frequent, a group of like neighbours for the others."""
     own = frequent_subwords(counts)
@@ -175,35 +243,43 @@ def group_subwords(counts: np.ndarray, company: np.ndarray) -> np.ndarray:
     seen = np.flatnonzero((company.sum(1) > 0)[:-1] & (own[:-1] == SINGLE))
     if len(seen) <= GROUPS:
         return classes
-    x = np.sqrt(company[seen] / company[seen].sum(1, keepdims=True))
-    centres = x[np.argsort(-counts[seen], kind="stable")[:GROUPS]]
-    for _ in range(8):
-        nearest = (x @ centres.T - (centres ** 2).sum(1) / 2).argmax(1)
-        for i in np.unique(nearest):
-            centres[i] = np.average(x[nearest == i], axis=0, weights=1 + counts[seen][nearest == i])
-    classes[seen] = SINGLE + nearest
+    classes[seen] = SINGLE + like_neighbours(company[seen], counts[seen], GROUPS).argmax(1)
     return classes
 
 
+def branch_classes(classes: np.ndarray, counts: np.ndarray, company: np.ndarray) -> np.ndarray:
+    """``classes`` numbered anew by branch: frequent ones first, each goes to the nearest branch that has room."""
+    total = np.full((CLASSES + 1, company.shape[1]), 1e-3, np.float32)
+    np.add.at(total, classes, company)
+    often = np.bincount(classes, counts, CLASSES + 1)
+    near, number, size = like_neighbours(total, often, BRANCHES), np.zeros(CLASSES + 1, np.int64), np.zeros(BRANCHES, np.int64)
+    for i in np.argsort(-often, kind="stable"):
+        branch = np.where(size < BRANCHES, near[i], -np.inf).argmax()
+        number[i] = branch * BRANCHES + size[branch]
+        size[branch] += 1
+    return number[classes]
+
+
 class Scorer:
     """The fitted model with its corpus counts; scores slices of a text column."""
 
     def __init__(self, counts: np.ndarray, company: np.ndarray):
-        self.classes = np.append(group_subwords(counts, company), CLASSES)  # the end of a text is the last class
+        classes = np.append(group_subwords(counts, company), CLASSES)  # the end of a text has a class of its own
         inside = np.append(counts + 1.0, 1.0)
+        self.classes = branch_classes(classes, inside, company)
         self.within = np.log(inside / np.bincount(self.classes, inside)[self.classes])
         self.model = Attention()
         self.fitted = 0
 
     def windows(self, ids: np.ndarray, lengths: np.ndarray) -> tuple:
         own = self.classes[ids]
-        inputs, known, places = windows_of(own, lengths, CLASSES)
+        inputs, known, places = windows_of(own, lengths, self.classes[-1])
         return inputs, known, own[np.maximum(places, 0)], (places >= 0).astype(np.float32)
 
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """log10 probability of each text, from all texts' ids one after another; each ends with the end id."""
         own = self.classes[ids]
-        inputs, known, places = windows_of(own, lengths, CLASSES)
+        inputs, known, places = windows_of(own, lengths, self.classes[-1])
         total = self.within[ids]
         for a in range(0, len(inputs), WINDOWS_AT_ONCE):
             at = places[a:a + WINDOWS_AT_ONCE]
@@ -214,17 +290,18 @@ class Scorer:
 
 
 def encode_texts(df: DataFrame, tokenizer: str, end: int) -> DataFrame:
-    """(ids, round) of every text, with the end id behind it; the texts are dealt to the rounds in turn."""
+    """``df`` with the ids of every text, the end id behind them, and a round; the texts are dealt to the rounds in turn."""
     def encode(batches):
         row = 0
         for batch in slices(batches):
             ids, lengths = encoder(tokenizer).encode(batch.column("text"), end)
             ids, cuts = ids.astype("<u4"), np.cumsum(lengths)
-            yield pa.record_batch([pa.array([ids[a:b].tobytes() for a, b in zip(cuts - lengths, cuts)], pa.binary()),
-                                   pa.array((row + np.arange(len(cuts))) % ROUNDS, pa.int32())], names=["ids", "round"])
+            yield pa.record_batch([*batch.columns, pa.array([ids[a:b].tobytes() for a, b in zip(cuts - lengths, cuts)], pa.binary()),
+                                   pa.array((row + np.arange(len(cuts))) % ROUNDS, pa.int32())],
+                                  names=[*batch.schema.names, "ids", "round"])
             row += len(cuts)
 
-    return df.select("text").mapInArrow(encode, "ids binary, round int")
+    return df.mapInArrow(encode, StructType([*df.schema, StructField("ids", BinaryType()), StructField("round", IntegerType())]))
 
 
 def fit_scorer(encoded: DataFrame, counts: np.ndarray) -> Scorer:
@@ -313,9 +390,9 @@ def score_texts(df: DataFrame, learn: Column, tokenizer: str, id_col: str = "doc
         subwords[r.id] = r.n
     end = len(subwords)
 
-    encoded = write_and_reread(encode_texts(known, tokenizer, end), "training-ids")
+    encoded = write_and_reread(encode_texts(rows, tokenizer, end), "text-ids")
     common_words = pa.array(common["word"], pa.large_string())
-    shared = spark.sparkContext.broadcast((fit_scorer(encoded, subwords),
+    shared = spark.sparkContext.broadcast((fit_scorer(encoded.filter("learn"), subwords),
                                            common_words, np.log10(common["n"].to_numpy(float) + 1)))
 
     def score(batches):
@@ -331,14 +408,14 @@ def score_texts(df: DataFrame, learn: Column, tokenizer: str, id_col: str = "doc
             n_common = np.bincount(text[is_common], minlength=len(n))
             rare = found.filter(pa.array(~is_common)).cast(pa.string())
             ends = np.append(0, np.cumsum(n - n_common)).astype(np.int32)
-            ids, lengths = encoder(tokenizer).encode(batch.column("text"), end)
+            scores = np.concatenate([scorer.score(*texts) for texts in texts_of([batch])])
             yield pa.record_batch([
                 pa.array(row + np.arange(len(n))), batch.column("doc_id"), pa.array(n + 1), pa.array(n_common),
-                pa.array(logs.astype(float)), pa.array(scorer.score(ids, lengths)), pa.ListArray.from_arrays(pa.array(ends), rare)],
+                pa.array(logs.astype(float)), pa.array(scores), pa.ListArray.from_arrays(pa.array(ends), rare)],
                 names=[x.split()[0] for x in SCORED.split(", ")])
             row += len(n)
 
-    scored = write_and_reread(rows.select("doc_id", "text").mapInArrow(score, SCORED), "scored")
+    scored = write_and_reread(encoded.select("doc_id", "text", "ids").mapInArrow(score, SCORED), "scored")
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
         F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
     none = F.lit(0)

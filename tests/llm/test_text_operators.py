@@ -288,6 +288,26 @@ def test_language_model(spark, docs, empty):
     assert np.allclose(before, after, atol=1e-5)
 
 
+def test_language_model_probabilities_and_gradients():
+    rng = np.random.default_rng(4)
+    model = language_model.Attention()
+    for k, v in model.p.items():
+        model.p[k] = rng.normal(0, 0.4, v.shape).astype(np.float32)
+    inputs, targets = (rng.integers(0, language_model.CLASSES + 1, (4, n)) for n in (64, 32))
+    known, weight = np.ones((4, 64), bool), np.ones((4, 32), np.float32)
+    known[0, :32] = False
+    every = sum(np.exp(model.log_likelihood(inputs, known, np.full_like(targets, c))) for c in range(language_model.CLASSES + 1))
+    assert np.allclose(every, 1, atol=1e-4)
+    for k, g in model.gradients(inputs, known, targets, weight).items():
+        own, size = model.p[k], np.sqrt((g.astype(float) ** 2).sum())
+        loss = []
+        for step in (0.02, -0.02):
+            model.p[k] = (own + step * g / size).astype(np.float32)
+            loss.append(-model.log_likelihood(inputs, known, targets).mean(dtype=float))
+        model.p[k] = own
+        assert (loss[0] - loss[1]) / 0.04 == pytest.approx(size, rel=0.03), k
+
+
 def test_language_model_learns_from_every_text(spark):
     path = tokenizer_file("word_bpe_49k.json")
     end = len(encoder(path).byte_lengths)
