@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from martlet.operators.common import ntz, sales_flat, sales_geo, smallest_by_cou
 from martlet.schemas import RAW_COLUMNS, TEXT_COLUMNS
 
 
+#: Values of a column up to which a task may hold all of them.
+FEW_VALUES = 100_000
+#: Values of a column with more of them that one task counts, on average.
+TASK_VALUES = 500_000
+
+
 def duplicate_rows(df: DataFrame, columns=None) -> DataFrame:
     """Groups of identical rows (NULL equal to NULL) occurring more than once, with ``copies``.
 
@@ -84,38 +91,52 @@ def _as_text(df: DataFrame, column: str) -> F.Column:
     return c.cast("string")
 
 
+def _value_counts(df: DataFrame, many: dict[str, int]) -> DataFrame:
+    """Rows (``n``) per column and value that is not NULL; ``text`` is the value of a string column.
+
+    Values of a column with few of them are counted where they are read.  Those of the
+    columns ``many`` (with about how many they have) are dealt out first, one column at a
+    time and in their own short types, so that a task never holds more at larger tables.
+    """
+    strings = [c for c, kind in df.dtypes if kind == "string"]
+    few = [c for c in df.columns if c not in many]
+    rows = F.count(F.lit(1)).alias("n")
+    counted = [df.select(c).filter(F.col(c).isNotNull()).repartition(1 + about // TASK_VALUES, c).groupBy(c).agg(rows).select(
+        F.lit(c).alias("column_name"), (F.col(c) if c in strings else F.lit(None)).cast("string").alias("text"), "n")
+        for c, about in many.items()]
+    if few:
+        long = df.select(*[_as_text(df, c).alias(c) for c in few]).unpivot([], few, "column_name", "value")
+        counted.append(long.filter("value IS NOT NULL").groupBy("column_name", "value").agg(rows).select(
+            "column_name", F.when(F.col("column_name").isin(strings), F.col("value")).alias("text"), "n"))
+    return reduce(DataFrame.unionByName, counted)
+
+
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: nulls, exact distinct values, range as text, blank and untrimmed strings.
 
-    Distinct values are counted after a (column, value) pre-aggregation, so
-    the shuffle carries each distinct value once per task rather than every
-    row; the typed range comes from one plain aggregate.
+    A first pass finds rows, nulls, typed ranges and roughly how many values each
+    column has; the exact values are then counted in the way that suits this number.
     """
     columns = df.columns
-    kinds = dict(df.dtypes)
-    strings = [c for c in columns if kinds[c] == "string"]
-    texts = df.select(*[_as_text(df, c).alias(c) for c in columns])
-    long = texts.unpivot([], columns, "column_name", "value")
-    values = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    is_string = F.col("column_name").isin(strings) if strings else F.lit(False)
-    counts = values.groupBy("column_name").agg(
-        F.sum("n").alias("total_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.coalesce(F.sum(F.when(is_string & (trimmed(F.col("value")) == ""), F.col("n"))), F.lit(0))
-        .alias("blank_count"),
-        F.coalesce(F.sum(F.when(is_string & (F.col("value") != trimmed(F.col("value"))), F.col("n"))),
-                   F.lit(0)).alias("untrimmed_count"))
-    ranges = df.agg(*[F.min(c).alias(f"min_{c}") for c in columns],
-                    *[F.max(c).alias(f"max_{c}") for c in columns])
-    rendered = ranges.select(*[_as_text(ranges, f"min_{c}").alias(f"min_{c}") for c in columns],
-                             *[_as_text(ranges, f"max_{c}").alias(f"max_{c}") for c in columns])
-    stack = ", ".join(f"'{c}', `min_{c}`, `max_{c}`" for c in columns)
-    bounds = rendered.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, min_value, max_value)")
-    return (counts.join(F.broadcast(bounds), "column_name")
-            .select("column_name", F.col("total_rows").cast("bigint"), F.col("null_count").cast("bigint"),
-                    "distinct_count", "min_value", "max_value",
-                    F.col("blank_count").cast("bigint"), F.col("untrimmed_count").cast("bigint")))
+    whole = df.agg(F.count(F.lit(1)).alias("total"), *[f(c).alias(f"{name}_{c}") for c in columns for name, f in (
+        ("min", F.min), ("max", F.max), ("known", F.count), ("about", F.approx_count_distinct))])
+    whole = whole.select("total", *[_as_text(whole, f"{m}_{c}").alias(f"{m}_{c}") for c in columns for m in ("min", "max")],
+                         *[f"{m}_{c}" for c in columns for m in ("known", "about")]).first()
+    total = whole["total"]
+    bounds = df.sparkSession.range(1).select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.lit(total).cast("bigint").alias("total_rows"),
+        F.lit(total - whole[f"known_{c}"]).cast("bigint").alias("null_count"),
+        F.lit(whole[f"min_{c}"]).cast("string").alias("min_value"),
+        F.lit(whole[f"max_{c}"]).cast("string").alias("max_value")) for c in columns])))
+    text = F.col("text")
+    counts = _value_counts(df, {c: whole[f"about_{c}"] for c in columns if whole[f"about_{c}"] > FEW_VALUES}).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("distinct_count"),
+        F.sum(F.when(trimmed(text) == "", F.col("n"))).alias("blank_count"),
+        F.sum(F.when(text != trimmed(text), F.col("n"))).alias("untrimmed_count"))
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return bounds.join(counts, "column_name", "left").select(
+        "column_name", "total_rows", "null_count", number("distinct_count"), "min_value", "max_value",
+        number("blank_count"), number("untrimmed_count"))
 
 
 def city_region_conflicts(df: DataFrame) -> DataFrame:

@@ -93,3 +93,14 @@ def test_rows_are_dealt_out_before_copies_are_counted(spark, sf0001):
 def test_alert_groups_are_computed_once(spark, sf0001):
     """The rules and the search for rules without rows read stored groups, not the sales."""
     assert "Generate" not in plan(alerts.run_evaluate_alert_rules(spark, sf0001))
+
+
+def test_profile_deals_out_columns_with_many_values(spark, sf0001, monkeypatch):
+    """Such a column is dealt out by value before it is counted, into as many parts as its values need."""
+    sales = read_table(spark, sf0001, "sales_geo", ["datetime", "region"])
+    expected = sorted(quality.profile(sales).collect())
+    monkeypatch.setattr(quality, "FEW_VALUES", 50)
+    monkeypatch.setattr(quality, "TASK_VALUES", 20)
+    found = quality.profile(sales)
+    assert "REPARTITION_BY_NUM" in plan(found)
+    assert sorted(found.collect()) == expected
