@@ -18,6 +18,18 @@ def _so_far(value: Column, window, frame_end: int = 0) -> Column:
     return F.coalesce(value.over(window.rowsBetween(Window.unboundedPreceding, frame_end)), F.lit(0))
 
 
+def _pairs_with_returns(sales: DataFrame) -> DataFrame:
+    """Purchases and returns of each customer and product with a return.
+
+    Most have none.  They are left out before anything is sorted; only the returned
+    pairs are held in memory, and the sales stream past them.
+    """
+    moves = sales.filter("customer IS NOT NULL AND product IS NOT NULL AND datetime IS NOT NULL AND item_cnt <> 0").select(
+        *PAIR, "datetime", "item_cnt", "item_price")
+    returned = moves.filter("item_cnt < 0").select(*PAIR).distinct()
+    return materialize(moves.join(returned.hint("shuffle_hash"), PAIR, "left_semi"), "returned_pairs")
+
+
 def _ledger(sales: DataFrame) -> DataFrame:
     """Purchases and returns of each customer and product with running totals.
 
@@ -27,7 +39,7 @@ def _ledger(sales: DataFrame) -> DataFrame:
     Pairs without returns are left out.
     """
     is_sale = F.col("item_cnt") > 0
-    moves = (sales.filter("customer IS NOT NULL AND product IS NOT NULL AND datetime IS NOT NULL AND item_cnt <> 0")
+    moves = (_pairs_with_returns(sales)
              .select(*PAIR, month("datetime").alias("month"), "datetime", is_sale.alias("is_sale"),
                      F.when(is_sale, F.col("item_price")).alias("price"), F.abs(F.col("item_cnt").cast("bigint")).alias("units"))
              .repartition(*PAIR, "month")  # serves the grouping and the windows below
@@ -41,11 +53,10 @@ def _ledger(sales: DataFrame) -> DataFrame:
         F.sum(sold).alias("_sold"), F.sum(back).alias("_back"), F.max(excess).alias("_excess"))
     by_month = Window.partitionBy(*PAIR).orderBy("month")
     months = months.withColumns({
-        "_bought_before": _so_far(F.sum("_sold"), by_month, -1), "_returned_before": _so_far(F.sum("_back"), by_month, -1),
-        "_any": F.sum("_back").over(Window.partitionBy(*PAIR))}).filter("_any > 0")
+        "_bought_before": _so_far(F.sum("_sold"), by_month, -1), "_returned_before": _so_far(F.sum("_back"), by_month, -1)})
     gap = F.col("_returned_before") - F.col("_bought_before")
     months = months.withColumn("_unmet_before", F.greatest(F.lit(0), _so_far(F.max(F.col("_excess") + gap), by_month, -1)))
-    rows = moves.join(months.drop("_sold", "_back", "_excess", "_any"), [*PAIR, "month"])
+    rows = moves.join(months.drop("_sold", "_back", "_excess"), [*PAIR, "month"])
     # returns without a purchase are lost for good, so their number is the largest excess so far
     unmet = lambda end: F.greatest(F.col("_unmet_before"), F.max(excess).over(
         in_month.rowsBetween(Window.unboundedPreceding, end)) + gap)

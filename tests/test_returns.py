@@ -65,3 +65,13 @@ def test_a_busy_pair(spark):
 
 def test_no_sales(spark, sf0001):
     assert returns.trace_returns(read_table(spark, sf0001, "sales_geo").limit(0)).isEmpty()
+
+
+def test_only_pairs_with_returns_are_kept(spark):
+    """Purchases without a return are left out before anything is grouped or sorted; made-up rows."""
+    rows = [("A", "P", T0, 2, None), ("A", "P", T0, -1, None), ("A", "Q", T0, 5, None), ("B", "P", T0, 1, None),
+            ("B", None, T0, -1, None), ("C", "P", None, -1, None), ("C", "P", T0, 1, None)]
+    sales = spark.createDataFrame(rows, "customer string, product string, datetime timestamp_ntz, item_cnt int, "
+                                        "item_price decimal(10,2)")
+    kept = returns._pairs_with_returns(sales).select("customer", "product", "item_cnt").collect()
+    assert sorted(map(tuple, kept)) == [("A", "P", -1), ("A", "P", 2)]
